@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import calendar as cal
-from panelcast.operators import reshape, splits
+from panelcast.operators import audit, reshape, splits, stats
 from panelcast.operators.encode import category_encode, category_fit
 from panelcast.operators.packing import (
     pack_series_aligned as _pack_aligned,
@@ -123,3 +125,44 @@ def preview_rows(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
             )
         )
     return ends[0].unionByName(ends[1])
+
+
+def state_month_median(spark: SparkSession, root: str) -> DataFrame:
+    return stats.state_month_median(load_long_panel(spark, root))
+
+
+def approx_state_month_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return stats.approx_state_month_quantiles(load_long_panel(spark, root))
+
+
+def yoy_change(spark: SparkSession, root: str) -> DataFrame:
+    return stats.yoy_change(load_long_panel(spark, root))
+
+
+def top_growth_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Ten fastest-growing series per state over the five years to the cutoff."""
+    start = dt.date(CUTOFF.year - 5, CUTOFF.month, 1)
+    return stats.top_growth_by_state(load_long_panel(spark, root), start, CUTOFF)
+
+
+def series_volatility(spark: SparkSession, root: str) -> DataFrame:
+    return stats.series_volatility(load_long_panel(spark, root))
+
+
+def wide_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    wide, _ = read_wide_snapshot(spark, root)
+    return audit.wide_key_audit(wide)
+
+
+def duplicate_series_periods(spark: SparkSession, root: str) -> DataFrame:
+    wide, months = read_wide_snapshot(spark, root)
+    return audit.duplicate_series_periods(wide, months)
+
+
+def panel_gap_report(spark: SparkSession, root: str) -> DataFrame:
+    return audit.panel_gap_report(load_long_panel(spark, root), PANEL_LAST)
+
+
+def city_state_collisions(spark: SparkSession, root: str) -> DataFrame:
+    wide, _ = read_wide_snapshot(spark, root)
+    return audit.city_state_collisions(wide)
