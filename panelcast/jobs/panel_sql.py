@@ -293,3 +293,26 @@ SELECT series_id,
        count(DISTINCT CASE WHEN isnan(target) THEN NULL ELSE target END) AS distinct_values
 FROM cells GROUP BY 1, 2 HAVING count(*) > 1
 """
+
+# Upsert of the newest valid released value of each (series, month) into the
+# long panel; released values win, other panel rows keep their target.
+MERGE_RELEASES_INTO_PANEL_SQL = "WITH " + LONG_PANEL_CTE.rstrip() + ",\n" + """
+norm AS (
+  SELECT *,
+         CASE WHEN length(trim(zip, ' ')) >= 5 THEN trim(zip, ' ')
+              ELSE lpad(trim(zip, ' '), 5, '0') END AS series_id,
+         coalesce(try_strptime(period, '%Y-%m'),
+                  date_trunc('month', try_strptime(period, '%Y-%m-%d')))::DATE AS period_start,
+         CASE WHEN isnan(value) THEN NULL ELSE value END AS clean_value
+  FROM value_releases
+),
+latest AS (
+  SELECT series_id, period_start AS period,
+         arg_max(clean_value, (published_at, posting_id)) AS value
+  FROM norm WHERE period_start IS NOT NULL AND clean_value IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(l.series_id, p.series_id) AS series_id, coalesce(l.period, p.period) AS period,
+       CASE WHEN l.series_id IS NOT NULL THEN l.value ELSE p.target END AS target,
+       CASE WHEN l.series_id IS NOT NULL THEN 'release' ELSE 'snapshot' END AS source
+FROM long_panel p FULL JOIN latest l ON p.series_id = l.series_id AND p.period = l.period
+"""
