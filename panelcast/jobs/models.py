@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.models import baselines
+from panelcast.models.boosted import BoostedForecaster
 from panelcast.models.linear import LinearForecaster, fit_coefficients
 from panelcast.models.windows import training_examples
 from panelcast.operators import metrics
@@ -194,3 +195,168 @@ def tune_linear_context(spark: SparkSession, root: str) -> DataFrame:
     )
     rows = [(c, n, r, c == best[0]) for c, n, r in results]
     return spark.createDataFrame(rows, schema)
+
+
+def fit_global_model(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Boosted-tree global model fitted at the cutoff; median forecasts.
+
+    The model is saved with its dictionaries, residual quantiles and
+    imputation rule.
+    """
+    panel = load_long_panel(spark, root)
+    model = BoostedForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON, seed=seed)
+    model.save(spark, f"{run_dir(spark, 'fit_global_model')}/model")
+    return model.forecast(panel).select("series_id", "step", "period", "q50")
+
+
+def backtest_global_model(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """As backtest_linear, with the boosted-tree global model."""
+    panel = load_long_panel(spark, root)
+    out = run_dir(spark, "backtest_global_model")
+    model = BoostedForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON, seed=seed)
+    model.save(spark, f"{out}/model")
+    preds = model.forecast(panel).withColumnRenamed("q50", "predicted")
+    return _report(spark, _compare_with(panel, preds), out)
+
+
+# Ranges searched by default: trees per model, depth, learning rate, row subsample.
+SEARCH_RANGES = {
+    "maxIter": (10, 40),
+    "maxDepth": (3, 6),
+    "stepSize": (0.05, 0.3),
+    "subsamplingRate": (0.5, 1.0),
+}
+INTEGER_SETTINGS = ("maxIter", "maxDepth")
+
+
+def draw_candidates(trials: int, seed: int, ranges: dict) -> list[dict]:
+    """`trials` settings drawn uniformly within the ranges, reproducibly."""
+    import random
+
+    rng = random.Random(seed)
+    out = []
+    for _ in range(trials):
+        cand = {}
+        for name, (lo, hi) in ranges.items():
+            cand[name] = rng.randint(int(lo), int(hi)) if name in INTEGER_SETTINGS else round(
+                rng.uniform(float(lo), float(hi)), 6
+            )
+        out.append(cand)
+    return out
+
+
+def tune_forecaster(
+    spark: SparkSession,
+    root: str,
+    trials: int = 1,
+    seed: int = 7,
+    ranges: dict | None = None,
+) -> DataFrame:
+    """Trials fitted on targets up to the inner cutoff and scored on the
+    three years after it; the best setting is refitted at the cutoff and
+    saved with the trials table."""
+    panel = load_long_panel(spark, root).where(F.col("period") <= F.lit(CUTOFF))
+    candidates = draw_candidates(trials, seed, ranges or SEARCH_RANGES)
+    rows = []
+    for trial_id, params in enumerate(candidates, start=1):
+        model = BoostedForecaster.fit(panel, INNER_CUTOFF, CONTEXT, HORIZON, params, seed=seed)
+        cells = _scored_rmse(panel, model, INNER_CUTOFF, HORIZON)
+        r = cells.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sqrt(F.avg((F.col("q50") - F.col("target")) ** 2)).alias("rmse"),
+        ).first()
+        rows.append((trial_id, {k: str(v) for k, v in params.items()}, int(r["n"]), r["rmse"]))
+    best = min(rows, key=lambda t: (float("inf") if t[3] is None else t[3], t[0]))
+    schema = T.StructType(
+        [
+            T.StructField("trial_id", T.IntegerType()),
+            T.StructField("params", T.MapType(T.StringType(), T.StringType())),
+            T.StructField("n_scored", T.LongType()),
+            T.StructField("rmse", T.DoubleType()),
+            T.StructField("is_best", T.BooleanType()),
+        ]
+    )
+    table = spark.createDataFrame([(*t, t[0] == best[0]) for t in rows], schema)
+    out = run_dir(spark, "tune_forecaster")
+    table.write.mode("overwrite").parquet(f"{out}/trials")
+    chosen = candidates[best[0] - 1]
+    final = BoostedForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON, chosen, seed=seed)
+    final.save(spark, f"{out}/model")
+    return spark.read.parquet(f"{out}/trials")
+
+
+def records_to_rows(records: DataFrame) -> DataFrame:
+    """Long rows of series records: one per covariate position.
+
+    target is element i of the target array (null past its end), the
+    covariate element i of dynamic_feat's first array; codes come from cat.
+    """
+    exploded = records.select(
+        "series_id", "start", "target", "cat",
+        F.posexplode(F.col("dynamic_feat")[0]).alias("pos", "cnt_holidays"),
+    )
+    return exploded.select(
+        "series_id",
+        F.add_months("start", F.col("pos")).alias("period"),
+        F.try_element_at("target", F.col("pos") + 1).alias("target"),
+        "cnt_holidays",
+        F.col("cat")[0].alias("state_code"),
+        F.col("cat")[1].alias("city_code"),
+    )
+
+
+def score_records(records: DataFrame, model: BoostedForecaster) -> DataFrame:
+    """One forecast record per input record: series_id, forecast_start and
+    quantiles '0.1', '0.5', '0.9', each an array over the horizon.
+
+    A record's forecast starts the month after its target ends; records are
+    scored in groups of equal forecast start.
+    """
+    spark = records.sparkSession
+    with_start = records.withColumn(
+        "forecast_start", F.add_months("start", F.size("target"))
+    )
+    starts = [r[0] for r in with_start.select("forecast_start").distinct().collect()]
+    out = None
+    for first in starts:
+        group = with_start.where(F.col("forecast_start") == F.lit(first))
+        cutoff = add_months(first, -1)
+        steps = model.forecast_coded(records_to_rows(group), cutoff, require_context=False)
+        packed = steps.groupBy("series_id").agg(
+            F.array_sort(F.collect_list(F.struct("step", "q10", "q50", "q90"))).alias("_s")
+        )
+        part = packed.select(
+            "series_id",
+            F.lit(first).cast("date").alias("forecast_start"),
+            F.create_map(
+                F.lit("0.1"), F.transform("_s", lambda x: x["q10"]),
+                F.lit("0.5"), F.transform("_s", lambda x: x["q50"]),
+                F.lit("0.9"), F.transform("_s", lambda x: x["q90"]),
+            ).alias("quantiles"),
+        )
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        schema = "series_id string, forecast_start date, quantiles map<string,array<double>>"
+        return spark.createDataFrame([], schema)
+    return out
+
+
+def batch_forecast(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """Scores build_datasets' batch records with the saved global model.
+
+    Fits and saves the model (as fit_global_model does), loads it back with
+    its dictionaries, scores every batch record and writes the forecast
+    records as JSON Lines.
+    """
+    from panelcast.jobs.datasets import build_datasets
+    from panelcast.sources.files import read_jsonl, write_jsonl
+
+    panel = load_long_panel(spark, root)
+    out = run_dir(spark, "batch_forecast")
+    BoostedForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON, seed=seed).save(spark, f"{out}/model")
+    model = BoostedForecaster.load(spark, f"{out}/model")
+    batch = build_datasets(spark, root).where(F.col("dataset") == "batch")
+    forecasts = score_records(batch, model)
+    write_jsonl(forecasts, f"{out}/forecasts")
+    schema = "series_id string, forecast_start date, quantiles map<string,array<double>>"
+    return read_jsonl(spark, f"{out}/forecasts", T._parse_datatype_string(schema))
