@@ -96,3 +96,40 @@ SELECT series_id, min(period_start) AS first_period, min(published_at) AS first_
        count(DISTINCT posting_id) AS postings
 FROM valid WHERE series_id NOT IN (SELECT series_id FROM snap) GROUP BY 1
 """
+
+# The newest valid posting of each (series, month), as the streaming upsert keeps it.
+STREAM_RELEASE_UPSERT_SQL = "WITH " + VALID_POSTINGS_CTE + r"""
+SELECT series_id, period_start AS period,
+       arg_max(clean_value, (published_at, posting_id)) AS value,
+       arg_max(posting_id, (published_at, posting_id)) AS posting_id,
+       max(published_at) AS published_at,
+       arg_max(revision, (published_at, posting_id)) AS revision
+FROM valid GROUP BY 1, 2
+"""
+
+# Postings counted once, when their first arrival is within 7 days of publication.
+STREAM_RELEASE_COUNTS_BY_STATE_SQL = r"""
+WITH p AS (
+  SELECT posting_id, any_value(state) AS state, any_value(zip) AS zip,
+         any_value(published_at) AS published_at, min(received_at) AS arrival
+  FROM value_releases GROUP BY posting_id
+)
+SELECT upper(trim(state, ' ')) AS state, timezone('UTC', published_at)::DATE AS day,
+       count(*) AS postings,
+       count(DISTINCT CASE WHEN length(trim(zip, ' ')) >= 5 THEN trim(zip, ' ')
+                           ELSE lpad(trim(zip, ' '), 5, '0') END) AS series
+FROM p WHERE epoch_us(arrival) - epoch_us(published_at) <= 7 * 86400000000
+GROUP BY 1, 2
+"""
+
+# First valid posting (by arrival, then posting id) of series absent from the snapshot.
+STREAM_NEW_REGIONS_SQL = "WITH " + VALID_POSTINGS_CTE + r"""
+, snap AS (
+  SELECT DISTINCT CASE WHEN length(trim(region_name, ' ')) >= 5 THEN trim(region_name, ' ')
+                       ELSE lpad(trim(region_name, ' '), 5, '0') END AS series_id
+  FROM home_values_wide
+)
+SELECT series_id, min(received_at) AS first_received,
+       arg_min(posting_id, (received_at, posting_id)) AS posting_id
+FROM valid WHERE series_id NOT IN (SELECT series_id FROM snap) GROUP BY 1
+"""
