@@ -17,8 +17,9 @@ bounded instead:
    `quantile_cont` / `median` do.
 
 If the approximation ever missed a rank, the check in step 3 sends that
-group alone to Spark's exact `percentile`; adaptive execution drops the
-fallback branch at run time when no group needs it.
+group alone to Spark's exact `percentile`.  The per-group result (one row
+per group) is written once, so checking for such groups costs no second
+pass over the data.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.workspace import cut_lineage
+
 
 def _slice_value(window: Column, below: Column, rank: Column) -> Column:
     """Element `rank` (0-based, whole group) of the group read from its slice."""
@@ -97,7 +100,11 @@ def exact_percentiles(
         *[F.when(cov, ex).alias(name) for name, cov, ex in outputs],
         needs_fallback.alias("_fallback"),
     )
-    result = _with_fallback(base, result, groups, quantiles)
+    # One row per group: written once, so the fallback check and the output
+    # read it instead of recomputing the slices.
+    result = cut_lineage(result, "percentiles")
+    if result.where("_fallback").limit(1).count() > 0:
+        result = _with_fallback(base, result, groups, quantiles)
     cols = [*groups]
     if count_name:
         cols.append(F.col("_n").alias(count_name))

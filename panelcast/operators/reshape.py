@@ -1,8 +1,8 @@
 """Wide snapshot → long rows.
 
 The snapshot holds one row per region and one column per month.  Unpivoting
-is a single generated `Expand` over the scan, so it streams row by row with
-no shuffle.  Cleaning keys needs one shuffle by series id: duplicate rows are
+explodes one array of month cells per row, so it streams row by row with no
+shuffle.  Cleaning keys needs one shuffle by series id: duplicate rows are
 dropped and conflicting ones set aside within the same hash partitioning.
 """
 
@@ -12,10 +12,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.keys import is_digits, pad_key
-from panelcast.functions.periods import month_spine
+from panelcast.functions.periods import month_spine, parse_month_label
 from panelcast.functions.values import clean_double
 
 
+def _month_cells(wide: DataFrame, months: list[str], ids) -> DataFrame:
+    """(ids..., pos, cell): one row per stored row and month column.
+
+    The month cells are gathered into one array of doubles and exploded
+    with their position.  This is one generated expression per row; an
+    `Expand` with one projection per month column (what `unpivot` plans)
+    falls out of whole-stage code generation at this width and runs about
+    five times slower.
+    """
+    return wide.select(*ids, F.posexplode(F.array(*months)).alias("_pos", "_cell"))
+
+
 def unpivot_wide(
     wide: DataFrame,
     months: list[str],
@@ -27,13 +39,11 @@ def unpivot_wide(
     period is the month named by the column; target is the cell with NaN read
     as null.  Null cells are kept unless `drop_nulls`.
     """
-    long = wide.select(*ids, *months).unpivot(
-        list(ids), months, "month_label", "target"
-    )
-    long = long.select(
+    periods = F.array(*[F.lit(parse_month_label(m)) for m in months])
+    long = _month_cells(wide, months, ids).select(
         *ids,
-        F.to_date(F.col("month_label"), "'m'yyyy_MM").alias("period"),
-        clean_double("target").alias("target"),
+        F.element_at(periods, F.col("_pos") + 1).alias("period"),
+        clean_double("_cell").alias("target"),
     )
     if drop_nulls:
         long = long.where(F.col("target").isNotNull())
@@ -45,10 +55,13 @@ def unpivot_drop_nulls(wide: DataFrame, months: list[str]) -> DataFrame:
 
     The month label stays the column name as stored; null and NaN cells go.
     """
-    long = wide.select("region_name", *months).unpivot(
-        ["region_name"], months, "month_label", "target"
+    labels = F.array(*[F.lit(m) for m in months])
+    cells = _month_cells(wide, months, ("region_name",))
+    return cells.where(F.col("_cell").isNotNull() & ~F.isnan("_cell")).select(
+        "region_name",
+        F.element_at(labels, F.col("_pos") + 1).alias("month_label"),
+        F.col("_cell").alias("target"),
     )
-    return long.where(F.col("target").isNotNull() & ~F.isnan("target"))
 
 
 def with_series_key(wide: DataFrame, width: int = 5) -> DataFrame:

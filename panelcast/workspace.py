@@ -52,12 +52,18 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/panelcast/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialises a DataFrame in the checkpoint folder and cuts its lineage.
+def cut_lineage(df: DataFrame, name: str = "table") -> DataFrame:
+    """Writes a DataFrame as Parquet in the shared checkpoint folder and
+    returns a DataFrame reading it, which cuts its lineage.
 
-    Used where a plan is reused by several later steps (tuning trials,
-    iterative training), so that a lost executor recomputes from the
-    checkpoint instead of from the raw tables.
+    Used where a plan is reused by several later steps (a fit's several
+    aggregations, tuning trials, iterative training): each reads the
+    written table instead of recomputing from the raw tables, and a lost
+    executor re-reads files rather than replaying the whole plan.  A
+    columnar Parquet write is much cheaper than `checkpoint()`, which
+    serialises rows one by one.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{run_dir(spark, 'intermediate')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
