@@ -360,3 +360,69 @@ def batch_forecast(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     write_jsonl(forecasts, f"{out}/forecasts")
     schema = "series_id string, forecast_start date, quantiles map<string,array<double>>"
     return read_jsonl(spark, f"{out}/forecasts", T._parse_datatype_string(schema))
+
+
+# Search ranges of the recurrent forecaster, as the original tuning job sets
+# them: learning rate, mini-batch size (series), recurrent cells, epochs.
+RECURRENT_RANGES = {
+    "learning_rate": (0.00015, 0.005),
+    "batch_size": (175, 300),
+    "cells": (30, 100),
+    "epochs": (20, 60),
+}
+
+
+def train_recurrent_forecaster(
+    spark: SparkSession, root: str, trials: int = 1, seed: int = 7, ranges: dict | None = None
+) -> DataFrame:
+    """Tunes and trains the recurrent negative-binomial forecaster; returns its
+    sampled 0.1 / 0.5 / 0.9 quantiles for 36 months after the cutoff.
+
+    Each trial trains on targets up to one year before the cutoff and is
+    scored by RMSE of its sampled medians over the last training year; the
+    best setting is retrained up to the cutoff.  The trials table and the
+    final parameters are written beside each other.
+    """
+    import random
+
+    from panelcast.models.recurrent import (
+        RecurrentSettings,
+        fit_recurrent,
+        forecast_recurrent,
+        save_recurrent,
+    )
+
+    panel = load_long_panel(spark, root).where(F.col("period") <= F.lit(add_months(CUTOFF, HORIZON)))
+    rng = random.Random(seed)
+    space = ranges or RECURRENT_RANGES
+    inner = add_months(CUTOFF, -12)
+    out = run_dir(spark, "train_recurrent_forecaster")
+    trials_rows = []
+    for trial_id in range(1, trials + 1):
+        s = RecurrentSettings(
+            learning_rate=round(rng.uniform(*space["learning_rate"]), 6),
+            batch_size=rng.randint(*space["batch_size"]),
+            cells=rng.randint(*space["cells"]),
+            epochs=rng.randint(*space["epochs"]),
+            seed=seed,
+        )
+        theta, _ = fit_recurrent(panel.where(F.col("period") <= F.lit(inner)), inner, s)
+        preds = forecast_recurrent(panel.where(F.col("period") <= F.lit(CUTOFF)), theta, s, inner, 12)
+        actual = panel.where(
+            (F.col("period") > F.lit(inner)) & (F.col("period") <= F.lit(CUTOFF))
+            & F.col("target").isNotNull()
+        ).select("series_id", "period", "target")
+        r = preds.join(actual, ["series_id", "period"]).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sqrt(F.avg((F.col("q50") - F.col("target")) ** 2)).alias("rmse"),
+        ).first()
+        trials_rows.append((trial_id, s, int(r["n"]), r["rmse"]))
+    best = min(trials_rows, key=lambda t: (float("inf") if t[3] is None else t[3], t[0]))
+    spark.createDataFrame(
+        [(t, json.dumps(s.__dict__), n, rmse, t == best[0]) for t, s, n, rmse in trials_rows],
+        "trial_id int, settings string, n_scored long, rmse double, is_best boolean",
+    ).write.mode("overwrite").parquet(f"{out}/trials")
+    settings = best[1]
+    theta, losses = fit_recurrent(panel.where(F.col("period") <= F.lit(CUTOFF)), CUTOFF, settings)
+    save_recurrent(spark, f"{out}/model", theta, settings, losses)
+    return forecast_recurrent(panel, theta, settings, CUTOFF, HORIZON)

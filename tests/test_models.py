@@ -68,3 +68,35 @@ def test_backtest_predicts_only_forecast_months(spark, small_root):
     )
     assert bad.count() == 0
     assert out.where(F.col("predicted").isNotNull()).count() > 0
+
+
+def test_recurrent_gradient_matches_finite_differences():
+    import numpy as np
+
+    from panelcast.models.recurrent import init_params, loss_and_grad
+
+    rng = np.random.default_rng(0)
+    n, t, cells = 3, 7, 4
+    y = rng.integers(50, 150, (n, t)).astype(float)
+    mask = (rng.random((n, t)) > 0.2).astype(float)
+    v = 1 + np.nanmean(np.where(mask > 0, y, np.nan), axis=1)
+    z = np.where(mask > 0, y / v[:, None], 0)
+    events = rng.integers(0, 3, (n, t)).astype(float)
+    month = np.tile(np.arange(1, t + 1), (n, 1)).astype(float)
+    theta = init_params(cells, 1) + rng.normal(0, 0.1, init_params(cells, 1).shape)
+    args = (cells, z, np.where(mask > 0, y, 0), mask, events, month, v)
+    _, grad = loss_and_grad(theta, *args)
+    eps = 1e-6
+    for i in range(len(theta)):
+        d = np.zeros_like(theta)
+        d[i] = eps
+        num = (loss_and_grad(theta + d, *args)[0] - loss_and_grad(theta - d, *args)[0]) / (2 * eps)
+        assert abs(num - grad[i]) < 1e-5
+
+
+def test_recurrent_forecaster_runs(spark, small_root):
+    fixed = {"learning_rate": (0.003, 0.003), "batch_size": (200, 200), "cells": (8, 8), "epochs": (2, 2)}
+    out = jobs.train_recurrent_forecaster(spark, small_root, ranges=fixed)
+    rows = out.collect()
+    assert rows and {r["step"] for r in rows} == set(range(1, 37))
+    assert all(r["q10"] <= r["q50"] <= r["q90"] for r in rows)
