@@ -37,15 +37,10 @@ def load_long_panel(spark: SparkSession, root: str) -> DataFrame:
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
     """Writes the panel as Parquet, replacing earlier output, and reads it back.
 
-    Rows are clustered by series and sorted by period within each file, the
-    order per-series operators read them in.
+    The unpivot already emits each series' months together within a task,
+    so files come out clustered by series without another shuffle.
     """
-    (
-        panel.repartition("series_id")
-        .sortWithinPartitions("series_id", "period")
-        .write.mode("overwrite")
-        .parquet(path)
-    )
+    panel.write.mode("overwrite").parquet(path)
     return panel.sparkSession.read.parquet(path)
 
 
