@@ -16,7 +16,7 @@ from panelcast.models.windows import training_examples
 from panelcast.operators import metrics
 from panelcast.operators.forecasts import forecast_cells
 from panelcast.plans.postprocess import COMPARISON_COLUMNS, write_comparison
-from panelcast.plans.prepare import load_long_panel
+from panelcast.plans.prepare import load_long_panel, reusable_panel
 from panelcast.sources.tables import read_forecast_records
 from panelcast.spec import DEFAULT_HORIZON, add_months
 from panelcast.workspace import cut_lineage, run_dir
@@ -38,13 +38,13 @@ def fit_global_linear(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    panel = load_long_panel(spark, root)
+    panel = reusable_panel(spark, root)
     return LinearForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON).forecast(panel)
 
 
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Fits, scores, saves, loads in a new session and scores again."""
-    panel = load_long_panel(spark, root)
+    panel = reusable_panel(spark, root)
     model = LinearForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON)
     path = f"{run_dir(spark, 'model_roundtrip')}/model"
     model.save(spark, path)
@@ -78,7 +78,7 @@ def _report(spark: SparkSession, comparison: DataFrame, out: str) -> DataFrame:
 
 def backtest_linear(spark: SparkSession, root: str) -> DataFrame:
     """Panel → linear fit at the cutoff → 36-month forecasts → comparison."""
-    panel = load_long_panel(spark, root)
+    panel = reusable_panel(spark, root)
     out = run_dir(spark, "backtest_linear")
     model = LinearForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON)
     model.save(spark, f"{out}/model")
@@ -96,7 +96,7 @@ def seasonal_naive_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def baseline_comparison(spark: SparkSession, root: str) -> DataFrame:
     """RMSE of four methods on their own cells and on cells all four cover."""
-    panel = load_long_panel(spark, root)
+    panel = reusable_panel(spark, root)
     first, last = add_months(CUTOFF, 1), add_months(CUTOFF, HORIZON)
     scored = forecast_cells(panel, read_forecast_records(spark, root), first, HORIZON).select(
         "series_id", "period", "predicted"
@@ -153,7 +153,7 @@ def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
     up to the origin) and checkpointed; each refit keeps the examples whose
     label is at most its cutoff, so it reads only targets up to it.
     """
-    panel = load_long_panel(spark, root)
+    panel = reusable_panel(spark, root)
     cutoffs = [dt.date(y, 12, 1) for y in (2014, 2015, 2016, 2017)]
     examples = cut_lineage(training_examples(panel, cutoffs[-1], CONTEXT, HORIZON))
     out = None
@@ -171,7 +171,7 @@ def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def tune_linear_context(spark: SparkSession, root: str) -> DataFrame:
     """Context length chosen by inner-cutoff RMSE; ties go to the shorter."""
-    panel = load_long_panel(spark, root)
+    panel = reusable_panel(spark, root)
     results = []
     for context in (24, 60, 145):
         model = LinearForecaster.fit(panel, INNER_CUTOFF, context, HORIZON)
@@ -203,7 +203,7 @@ def fit_global_model(spark: SparkSession, root: str, seed: int = 7) -> DataFrame
     The model is saved with its dictionaries, residual quantiles and
     imputation rule.
     """
-    panel = load_long_panel(spark, root)
+    panel = reusable_panel(spark, root)
     model = BoostedForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON, seed=seed)
     model.save(spark, f"{run_dir(spark, 'fit_global_model')}/model")
     return model.forecast(panel).select("series_id", "step", "period", "q50")
@@ -211,7 +211,7 @@ def fit_global_model(spark: SparkSession, root: str, seed: int = 7) -> DataFrame
 
 def backtest_global_model(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     """As backtest_linear, with the boosted-tree global model."""
-    panel = load_long_panel(spark, root)
+    panel = reusable_panel(spark, root)
     out = run_dir(spark, "backtest_global_model")
     model = BoostedForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON, seed=seed)
     model.save(spark, f"{out}/model")
@@ -255,7 +255,7 @@ def tune_forecaster(
     """Trials fitted on targets up to the inner cutoff and scored on the
     three years after it; the best setting is refitted at the cutoff and
     saved with the trials table."""
-    panel = load_long_panel(spark, root).where(F.col("period") <= F.lit(CUTOFF))
+    panel = reusable_panel(spark, root).where(F.col("period") <= F.lit(CUTOFF))
     candidates = draw_candidates(trials, seed, ranges or SEARCH_RANGES)
     rows = []
     for trial_id, params in enumerate(candidates, start=1):
@@ -351,7 +351,7 @@ def batch_forecast(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     from panelcast.jobs.datasets import build_datasets
     from panelcast.sources.files import read_jsonl, write_jsonl
 
-    panel = load_long_panel(spark, root)
+    panel = reusable_panel(spark, root)
     out = run_dir(spark, "batch_forecast")
     BoostedForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON, seed=seed).save(spark, f"{out}/model")
     model = BoostedForecaster.load(spark, f"{out}/model")
@@ -392,7 +392,7 @@ def train_recurrent_forecaster(
         save_recurrent,
     )
 
-    panel = load_long_panel(spark, root).where(F.col("period") <= F.lit(add_months(CUTOFF, HORIZON)))
+    panel = reusable_panel(spark, root).where(F.col("period") <= F.lit(add_months(CUTOFF, HORIZON)))
     rng = random.Random(seed)
     space = ranges or RECURRENT_RANGES
     inner = add_months(CUTOFF, -12)

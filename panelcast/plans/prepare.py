@@ -47,3 +47,15 @@ def write_panel(panel: DataFrame, path: str) -> DataFrame:
 def with_period_filter(panel: DataFrame, upto) -> DataFrame:
     """Rows with period at most `upto` (a date)."""
     return panel.where(F.col("period") <= F.lit(upto).cast("date"))
+
+
+def reusable_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The long panel written once to the checkpoint folder and read back.
+
+    For jobs that run several actions over the panel (fitting, tuning,
+    backtests): each then scans columnar files with pruning instead of
+    repeating the snapshot clean-up and unpivot.
+    """
+    from panelcast.workspace import cut_lineage
+
+    return cut_lineage(load_long_panel(spark, root), "long_panel")
