@@ -362,7 +362,7 @@ def batch_forecast(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
     return read_jsonl(spark, f"{out}/forecasts", T._parse_datatype_string(schema))
 
 
-# Search ranges of the recurrent forecaster, as the original tuning job sets
+# Search ranges of the recurrent forecaster, as earlier tuning runs set
 # them: learning rate, mini-batch size (series), recurrent cells, epochs.
 RECURRENT_RANGES = {
     "learning_rate": (0.00015, 0.005),
