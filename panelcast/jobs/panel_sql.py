@@ -316,3 +316,38 @@ SELECT coalesce(l.series_id, p.series_id) AS series_id, coalesce(l.period, p.per
        CASE WHEN l.series_id IS NOT NULL THEN 'release' ELSE 'snapshot' END AS source
 FROM long_panel p FULL JOIN latest l ON p.series_id = l.series_id AND p.period = l.period
 """
+
+# Test records read back: panel rows of series with a training value, from
+# their first observed month on, with the event count as a double.
+UNPACK_SERIES_RECORDS_SQL = _with_panel(
+    r"""
+, starts AS (
+  SELECT series_id, min(period) AS start FROM long_panel
+  WHERE target IS NOT NULL AND period <= DATE '2017-12-01' GROUP BY 1
+)
+SELECT p.series_id, p.period, p.target, p.cnt_holidays::DOUBLE AS cnt_holidays
+FROM long_panel p JOIN starts s USING (series_id) WHERE p.period >= s.start
+"""
+)
+
+# Compact train records against aligned ones: compact arrays hold the
+# non-null training values, aligned ones every month from the first value.
+PACKING_MODE_DIFF_SQL = _with_panel(
+    r"""
+, s AS (
+  SELECT series_id, min(period) AS first_period,
+         min(period) FILTER (WHERE target IS NOT NULL AND period <= DATE '2017-12-01') AS first_obs,
+         count(target) FILTER (WHERE period <= DATE '2017-12-01') AS n_obs
+  FROM long_panel GROUP BY 1
+)
+SELECT series_id, first_period AS compact_start, n_obs::INT AS compact_length,
+       first_obs AS aligned_start,
+       CASE WHEN first_obs IS NOT NULL THEN
+         ((2017 - year(first_obs)) * 12 + 12 - month(first_obs) + 1) END::INT AS aligned_length,
+       CASE WHEN first_obs IS NOT NULL THEN
+         ((2017 - year(first_obs)) * 12 + 12 - month(first_obs) + 1) - n_obs END::INT AS aligned_nulls,
+       coalesce(first_obs IS NOT NULL AND first_obs = first_period
+                AND ((2017 - year(first_obs)) * 12 + 12 - month(first_obs) + 1) = n_obs, false) AS same
+FROM s
+"""
+)

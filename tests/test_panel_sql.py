@@ -35,3 +35,12 @@ CASES = [
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, root, duck_root, name, job, query):
     assert_same_rows(job(spark, root), duck_root, query)
+
+
+def test_record_jobs_match_reference_sql(spark, root, duck_root):
+    from panelcast.jobs import datasets
+
+    assert_same_rows(
+        datasets.unpack_series_records(spark, root), duck_root, sql.UNPACK_SERIES_RECORDS_SQL
+    )
+    assert_same_rows(datasets.packing_mode_diff(spark, root), duck_root, sql.PACKING_MODE_DIFF_SQL)
