@@ -50,7 +50,7 @@ def unpivot_drop_nulls(spark: SparkSession, root: str) -> DataFrame:
 def densify_panel(spark: SparkSession, root: str) -> DataFrame:
     """Each cleaned series from its first to last observed month."""
     wide, months = read_wide_snapshot(spark, root)
-    long = reshape.unpivot_wide(
+    long = reshape.unpivot_cells(
         reshape.clean_snapshot(wide, months), months, ids=("series_id",), drop_nulls=True
     )
     return reshape.densify_panel(long)

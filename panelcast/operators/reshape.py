@@ -90,21 +90,25 @@ def row_fingerprint(columns: list[str]) -> Column:
 def clean_snapshot(wide: DataFrame, months: list[str], width: int = 5) -> DataFrame:
     """The snapshot with one row per series id, ready to unpivot.
 
-    Keys are trimmed and zero-padded.  Rows whose key is not all digits are
-    dropped (see `snapshot_quarantine`).  Rows equal in every column once
-    region_name is replaced by the padded key count once; a series id whose
-    rows still differ is dropped whole.  One shuffle by series id; within it
-    a window counts distinct row fingerprints and keeps one row per series.
+    Output: series_id, the attribute columns other than region_name, and
+    `cells`, the month cells in column order as one array.  Keys are trimmed
+    and zero-padded.  Rows whose key is not all digits are dropped (see
+    `snapshot_quarantine`).  Rows equal in every column once region_name is
+    replaced by the padded key count once; a series id whose rows still
+    differ is dropped whole.
+
+    The month cells are packed into one array right after the scan, so the
+    single shuffle by series id and its window carry a dozen columns rather
+    than hundreds.  Within the window, rows are compared by fingerprint, and
+    only for keys stored more than once.
     """
     keyed = with_series_key(wide, width).where("key_ok")
-    attrs = [c for c in wide.columns if c != "region_name"]
+    attrs = [c for c in wide.columns if c != "region_name" and c not in set(months)]
+    packed = keyed.select("series_id", *attrs, F.array(*months).alias("cells"))
     w = Window.partitionBy("series_id")
-    # Only series stored more than once need their rows compared; hashing
-    # 300 columns is the costly part, so single rows skip it.
     return (
-        keyed.select("series_id", *attrs)
-        .withColumn("_n", F.count(F.lit(1)).over(w))
-        .withColumn("_fp", F.when(F.col("_n") > 1, row_fingerprint(attrs)))
+        packed.withColumn("_n", F.count(F.lit(1)).over(w))
+        .withColumn("_fp", F.when(F.col("_n") > 1, row_fingerprint([*attrs, "cells"])))
         .withColumn("_versions", F.size(F.collect_set("_fp").over(w)))
         .withColumn("_rn", F.row_number().over(w.orderBy("_fp")))
         .where((F.col("_versions") <= 1) & (F.col("_rn") == 1))
@@ -112,6 +116,24 @@ def clean_snapshot(wide: DataFrame, months: list[str], width: int = 5) -> DataFr
     )
 
 
+def unpivot_cells(
+    clean: DataFrame,
+    months: list[str],
+    ids: tuple[str, ...] = ("series_id", "state", "city"),
+    drop_nulls: bool = False,
+) -> DataFrame:
+    """Long rows (ids, period, target) from `clean_snapshot`'s cell arrays."""
+    periods = F.array(*[F.lit(parse_month_label(m)) for m in months])
+    long = clean.select(*ids, F.posexplode("cells").alias("_pos", "_cell")).select(
+        *ids,
+        F.element_at(periods, F.col("_pos") + 1).alias("period"),
+        clean_double("_cell").alias("target"),
+    )
+    if drop_nulls:
+        long = long.where(F.col("target").isNotNull())
+    return long
+
+
 def snapshot_quarantine(wide: DataFrame, width: int = 5) -> DataFrame:
     """Stored rows set aside by `clean_snapshot`, with the reason.
 

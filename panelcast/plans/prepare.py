@@ -1,7 +1,8 @@
 """Wide snapshot + event calendar → long panel (one lazy plan).
 
-Plan shape: scan → key clean-up (one shuffle by series id) → unpivot
-(`Expand`, no shuffle) → broadcast join with the monthly event counts.
+Plan shape: scan → month cells packed into one array → key clean-up (one
+shuffle by series id) → unpivot (`posexplode`, no shuffle) → broadcast join
+with the monthly event counts.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators.calendar import holiday_counts, join_calendar
-from panelcast.operators.reshape import clean_snapshot, unpivot_wide
+from panelcast.operators.reshape import clean_snapshot, unpivot_cells
 from panelcast.sources.tables import read_calendar, read_wide_snapshot
 
 PANEL_COLUMNS = ("series_id", "state", "city", "period", "target", "cnt_holidays")
@@ -24,7 +25,7 @@ def long_panel(wide: DataFrame, months: list[str], calendar: DataFrame) -> DataF
     lists them); exact duplicates count once.
     """
     clean = clean_snapshot(wide, months)
-    long = unpivot_wide(clean, months, ids=("series_id", "state", "city"))
+    long = unpivot_cells(clean, months, ids=("series_id", "state", "city"))
     return join_calendar(long, holiday_counts(calendar)).select(*PANEL_COLUMNS)
 
 
