@@ -71,7 +71,7 @@ def _report(spark: SparkSession, comparison: DataFrame, out: str) -> DataFrame:
     rmse = metrics.holdout_rmse(written).first()
     summary = json.dumps({"n": rmse["n"], "rmse": rmse["rmse"]})
     spark.createDataFrame([(summary,)], "summary string").coalesce(1).write.mode(
-        "overwrite"
+        "errorifexists"
     ).text(f"{out}/holdout_rmse")
     return written
 
@@ -278,7 +278,7 @@ def tune_forecaster(
     )
     table = spark.createDataFrame([(*t, t[0] == best[0]) for t in rows], schema)
     out = run_dir(spark, "tune_forecaster")
-    table.write.mode("overwrite").parquet(f"{out}/trials")
+    table.write.mode("errorifexists").parquet(f"{out}/trials")
     chosen = candidates[best[0] - 1]
     final = BoostedForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON, chosen, seed=seed)
     final.save(spark, f"{out}/model")
@@ -421,7 +421,7 @@ def train_recurrent_forecaster(
     spark.createDataFrame(
         [(t, json.dumps(s.__dict__), n, rmse, t == best[0]) for t, s, n, rmse in trials_rows],
         "trial_id int, settings string, n_scored long, rmse double, is_best boolean",
-    ).write.mode("overwrite").parquet(f"{out}/trials")
+    ).write.mode("errorifexists").parquet(f"{out}/trials")
     settings = best[1]
     theta, losses = fit_recurrent(panel.where(F.col("period") <= F.lit(CUTOFF)), CUTOFF, settings)
     save_recurrent(spark, f"{out}/model", theta, settings, losses)

@@ -24,14 +24,14 @@ HORIZON = DEFAULT_HORIZON.length
 
 
 def prepare_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Builds the long panel, writes it as a table (overwriting) and returns it.
+    """Builds the long panel, writes it as a table in a fresh run folder and returns it.
 
     Rows set aside (malformed keys, conflicting duplicates) are written
     beside it as `quarantine`.
     """
     wide, months = read_wide_snapshot(spark, root)
     out = run_dir(spark, "prepare_panel")
-    reshape.snapshot_quarantine(wide).write.mode("overwrite").parquet(f"{out}/quarantine")
+    reshape.snapshot_quarantine(wide).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return write_panel(load_long_panel(spark, root), f"{out}/long_panel")
 
 

@@ -25,7 +25,7 @@ def write_panel_table(panel: DataFrame, path: str) -> None:
         panel.select(*TABLE_COLUMNS)
         .withColumn("year", F.year("period"))
         .repartition("year", "series_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("year")
         .parquet(path)
     )
@@ -40,7 +40,7 @@ def merge_table(path: str, latest: DataFrame, staging: str) -> DataFrame:
     table = spark.read.parquet(path)
     touched = table.where(F.col("year").isin(years)).drop("year")
     merged = merge_into_panel(touched, latest).withColumn("year", F.year("period"))
-    merged.write.mode("overwrite").partitionBy("year").parquet(staging)
+    merged.write.mode("errorifexists").partitionBy("year").parquet(staging)
     staged = spark.read.parquet(staging)
     (
         staged.repartition("year", "series_id")

@@ -36,12 +36,12 @@ def load_long_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
-    """Writes the panel as Parquet, replacing earlier output, and reads it back.
+    """Writes the panel as Parquet to a new path and reads it back.
 
     The unpivot already emits each series' months together within a task,
     so files come out clustered by series without another shuffle.
     """
-    panel.write.mode("overwrite").parquet(path)
+    panel.write.mode("errorifexists").parquet(path)
     return panel.sparkSession.read.parquet(path)
 
 
