@@ -166,3 +166,12 @@ def panel_gap_report(spark: SparkSession, root: str) -> DataFrame:
 def city_state_collisions(spark: SparkSession, root: str) -> DataFrame:
     wide, _ = read_wide_snapshot(spark, root)
     return audit.city_state_collisions(wide)
+
+
+def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot rows left out of the panel: region_name, padded series_id,
+    and reason ('malformed_key' or 'conflict')."""
+    wide, _ = read_wide_snapshot(spark, root)
+    return reshape.snapshot_quarantine(wide).select(
+        "region_id", "region_name", "series_id", "state", "city", "reason"
+    )

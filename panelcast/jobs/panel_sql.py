@@ -351,3 +351,21 @@ SELECT series_id, first_period AS compact_start, n_obs::INT AS compact_length,
 FROM s
 """
 )
+
+# Stored snapshot rows that the long panel leaves out: keys that are not all
+# digits, and every row of a padded key whose stored rows differ.
+SNAPSHOT_QUARANTINE_SQL = r"""
+WITH k AS (
+  SELECT *, CASE WHEN length(trim(region_name, ' ')) >= 5 THEN trim(region_name, ' ')
+                 ELSE lpad(trim(region_name, ' '), 5, '0') END AS series_id,
+         regexp_full_match(trim(region_name, ' '), '[0-9]+') AS ok
+  FROM home_values_wide
+), versions AS (
+  SELECT series_id, count(*) AS v
+  FROM (SELECT DISTINCT * EXCLUDE (region_name, ok) FROM k WHERE ok) GROUP BY 1
+)
+SELECT k.region_id, k.region_name, k.series_id, k.state, k.city,
+       CASE WHEN NOT k.ok THEN 'malformed_key' ELSE 'conflict' END AS reason
+FROM k LEFT JOIN versions v USING (series_id)
+WHERE NOT k.ok OR v.v > 1
+"""
