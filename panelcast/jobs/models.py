@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,8 +120,6 @@ def baseline_comparison(spark: SparkSession, root: str) -> DataFrame:
         & (F.col("period") <= F.lit(last))
     ).select("series_id", "period", "target")
     cells = preds.join(actuals, ["series_id", "period"])
-    from pyspark.sql import Window
-
     covered = F.count(F.lit(1)).over(Window.partitionBy("series_id", "period"))
     cells = cells.withColumn("_common", covered == len(methods))
     sq = (F.col("predicted") - F.col("target")) ** 2
@@ -133,8 +131,8 @@ def baseline_comparison(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _scored_rmse(panel: DataFrame, model: LinearForecaster, cutoff: dt.date, months: int):
-    """(n, rmse) of q50 against non-null targets of the `months` after cutoff."""
+def _forecast_cells(panel: DataFrame, model, cutoff: dt.date, months: int) -> DataFrame:
+    """Forecast rows joined to the non-null targets of the `months` after cutoff."""
     preds = model.forecast(panel, cutoff)
     last = add_months(cutoff, months)
     actual = panel.where(
@@ -160,7 +158,7 @@ def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
     for c in cutoffs:
         subset = examples.where(F.col("label_period") <= F.lit(c))
         model = LinearForecaster.fit(panel, c, CONTEXT, HORIZON, examples=subset)
-        cells = _scored_rmse(panel, model, c, HORIZON)
+        cells = _forecast_cells(panel, model, c, HORIZON)
         part = cells.groupBy("step").agg(
             F.count(F.lit(1)).alias("n"),
             F.sqrt(F.avg((F.col("q50") - F.col("target")) ** 2)).alias("rmse"),
@@ -175,7 +173,7 @@ def tune_linear_context(spark: SparkSession, root: str) -> DataFrame:
     results = []
     for context in (24, 60, 145):
         model = LinearForecaster.fit(panel, INNER_CUTOFF, context, HORIZON)
-        cells = _scored_rmse(panel, model, INNER_CUTOFF, HORIZON)
+        cells = _forecast_cells(panel, model, INNER_CUTOFF, HORIZON)
         r = cells.agg(
             F.count(F.lit(1)).alias("n"),
             F.sqrt(F.avg((F.col("q50") - F.col("target")) ** 2)).alias("rmse"),
@@ -260,7 +258,7 @@ def tune_forecaster(
     rows = []
     for trial_id, params in enumerate(candidates, start=1):
         model = BoostedForecaster.fit(panel, INNER_CUTOFF, CONTEXT, HORIZON, params, seed=seed)
-        cells = _scored_rmse(panel, model, INNER_CUTOFF, HORIZON)
+        cells = _forecast_cells(panel, model, INNER_CUTOFF, HORIZON)
         r = cells.agg(
             F.count(F.lit(1)).alias("n"),
             F.sqrt(F.avg((F.col("q50") - F.col("target")) ** 2)).alias("rmse"),
