@@ -37,6 +37,9 @@ from panelcast.functions.periods import lit_date, utc_date
 from panelcast.operators.releases import normalise
 from panelcast.sources.tables import FORECAST_RECORDS_SCHEMA, RELEASES_SCHEMA
 from panelcast.streaming.changelog import batch_writer, read_latest
+from panelcast.shipping import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 
 def landed_files(
