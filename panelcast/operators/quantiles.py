@@ -42,12 +42,18 @@ def exact_percentiles(
     quantiles: dict[str, float],
     accuracy: int = 10000,
     count_name: str | None = "n",
+    max_group: int | None = None,
+    target_slice: int = 20000,
 ) -> DataFrame:
     """Per group: the exact interpolated percentile of `value` for each name → q.
 
     Nulls are ignored; groups without a value give no row.  `count_name`
-    adds the number of values.
+    adds the number of values.  When the caller knows the largest group
+    (`max_group`), the accuracy is chosen so that each collected slice holds
+    about `target_slice` values, however large the groups grow.
     """
+    if max_group is not None:
+        accuracy = int(min(max(1000, -(-6 * max_group // target_slice)), 50_000_000))
     base = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(
         *groups, F.col(value).cast("double").alias("_v")
     )
