@@ -97,12 +97,18 @@ class WordHasher:
         np.cumsum(self.value[part] * self.power[: len(part)], out=sums[1:])
         return sums, first, last
 
-    def words(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of each word in order, and the row of the text that holds it."""
+    def words(
+        self, data: np.ndarray, bounds: np.ndarray, head: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of each word in order, and the row of the text that holds it.
+
+        With `head`, only that many leading bytes of each word are hashed.
+        """
         hashes, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for at, stop in self._slices(data, bounds):
             sums, first, last = self._words(data, bounds, at, stop)
-            hashes.append(mixed((sums[last] - sums[first]) * self.inverse[first]))
+            end = last if head is None else np.minimum(last, first + head)
+            hashes.append(mixed((sums[end] - sums[first]) * self.inverse[first]))
             rows.append(np.searchsorted(bounds, first + at, side="right") - 1)
         return np.concatenate(hashes), np.concatenate(rows)
 
