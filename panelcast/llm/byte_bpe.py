@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.hashing import pass_few_texts_at_once
+
 # The split pattern published with the rank files.
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -63,6 +65,8 @@ def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 def encode(df: DataFrame, ranks: bytes, text: str = "text", to: str = "token_ids") -> DataFrame:
     """Adds column `to`: the token ids (array<int>) of column `text`."""
 
+    pass_few_texts_at_once(df.sparkSession)
+
     @F.arrow_udf("array<int>")
     def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import numpy as np
@@ -87,6 +91,8 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", to: str = "token_ids
 def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
     """Adds column `to`: the bytes (binary) that the ids in column `ids` stand for."""
 
+    pass_few_texts_at_once(df.sparkSession)
+
     @F.arrow_udf("binary")
     def text_bytes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoding = load_encoding(ranks)

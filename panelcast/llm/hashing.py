@@ -10,10 +10,24 @@ The hash of a word depends on nothing but its bytes.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 19
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def pass_few_texts_at_once(spark: SparkSession) -> None:
+    """Sends Python workers 1,000 rows at once instead of Spark's default 10,000.
+
+    Texts are much longer than the rows that default is made for.  Any other
+    value set in the session stays.
+    """
+    if spark.conf.get(BATCH_ROWS) == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
+
+
 def ascii_alphanumeric_or_other() -> np.ndarray:
     """Member bytes of words made of digits, letters and non-ASCII characters."""
     member = np.zeros(256, bool)
@@ -42,6 +56,16 @@ def text_buffer(column) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8), bounds
 
 
+def row_ranges(bounds: np.ndarray, size: int = 1 << 22):
+    """Ranges of rows that hold about `size` bytes of text, or one longer text."""
+    row, rows = 0, len(bounds) - 1
+    while row < rows:
+        stop = int(np.searchsorted(bounds, bounds[row] + size, side="right")) - 1
+        stop = min(max(stop, row + 1), rows)
+        yield row, stop
+        row = stop
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spreads every bit of 64-bit hashes over all bits."""
     h = h ^ (h >> np.uint64(32))

@@ -23,7 +23,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.hashing import WordHasher, ascii_alphanumeric_or_other, text_buffer
+from panelcast.llm.hashing import (
+    WordHasher,
+    ascii_alphanumeric_or_other,
+    pass_few_texts_at_once,
+    text_buffer,
+)
 from panelcast.llm.sampling import drawn, fold
 
 PIECE = 4
@@ -72,6 +77,7 @@ def fit(
     least `min_relative` of the largest share in any language, so that quotes
     from one language do not count as another's.
     """
+    pass_few_texts_at_once(docs.sparkSession)
     labelled = docs.where(F.col(language).isNotNull())
     sizes = {r[0]: r[1] for r in labelled.groupBy(language).count().collect()}
     languages = sorted(sizes)
@@ -144,6 +150,7 @@ def identify(
 
     Columns `to` and `score` replace input columns of the same name.
     """
+    pass_few_texts_at_once(docs.sparkSession)
     if not model.languages:
         return docs.withColumns({to: F.lit(UNKNOWN), score: F.lit(0.0)})
 

@@ -27,7 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.hashing import WordHasher, ascii_alphanumeric_or_other, mixed, text_buffer
+from panelcast.llm.hashing import (
+    WordHasher,
+    ascii_alphanumeric_or_other,
+    mixed,
+    pass_few_texts_at_once,
+    row_ranges,
+    text_buffer,
+)
 from panelcast.workspace import cut_lineage
 
 SHORT_WORDS = 60
@@ -102,9 +109,10 @@ def text_sketches(docs: DataFrame, key: str, text: str, run: int, sketches: int)
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(ascii_alphanumeric_or_other())
         for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                words, rows = hasher.words(*text_buffer(batch.column("text")))
+            data, bounds = text_buffer(whole.column("text"))
+            for a, b in row_ranges(bounds):
+                batch = whole.slice(a, b - a)
+                words, rows = hasher.words(data, bounds[a : b + 1])
                 starts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
                 one, two = sequence_digests(words, starts)
                 size = np.diff(starts)
@@ -166,6 +174,7 @@ def near_copies(
     Documents joined by a chain of near-copies have the same component_id, the
     smallest of their keys; `kept` marks that one document.
     """
+    pass_few_texts_at_once(docs.sparkSession)
     described = cut_lineage(text_sketches(docs, key, text, run, sketches), "sketches")
     same_words = ["words", "digest_1", "digest_2"]
     firsts = (

@@ -23,7 +23,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.hashing import WordHasher, ascii_alphanumeric_or_other, mixed, text_buffer
+from panelcast.llm.hashing import (
+    WordHasher,
+    ascii_alphanumeric_or_other,
+    mixed,
+    pass_few_texts_at_once,
+    row_ranges,
+    text_buffer,
+)
 from panelcast.llm.sampling import drawn, fold
 
 HEAD_BYTES = 5
@@ -38,12 +45,13 @@ class ToxicityModel:
     intercept: float
 
 
-def text_features(hasher: WordHasher, column) -> tuple[np.ndarray, np.ndarray]:
-    """Feature hashes of a batch of texts and their rows; repeats are kept."""
+def text_features(hasher: WordHasher, column) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Feature hashes of some texts after others, and their rows; repeats are kept."""
     data, bounds = text_buffer(column)
-    words, rows = hasher.words(data, bounds)
-    heads, _ = hasher.words(data, bounds, HEAD_BYTES)
-    return np.concatenate((words, mixed(heads + np.uint64(1)))), np.concatenate((rows, rows))
+    for a, b in row_ranges(bounds):
+        words, rows = hasher.words(data, bounds[a : b + 1])
+        heads, _ = hasher.words(data, bounds[a : b + 1], HEAD_BYTES)
+        yield np.concatenate((words, mixed(heads + np.uint64(1)))), np.concatenate((rows, rows)) + a
 
 
 def distinct(features: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,13 +63,17 @@ def distinct(features: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.nda
     return f[new], r[new]
 
 
-def known(features: np.ndarray, rows: np.ndarray, vocabulary: np.ndarray):
-    """Positions in the sorted vocabulary of the features it holds, once per row."""
-    if not len(vocabulary):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, features), len(vocabulary) - 1)
-    hit = vocabulary[at] == features
-    return distinct(at[hit], rows[hit])
+def known(hasher: WordHasher, column, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the sorted vocabulary of a batch's features, once per row, and the rows."""
+    found, of = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    if len(vocabulary):
+        for features, rows in text_features(hasher, column):
+            at = np.minimum(np.searchsorted(vocabulary, features), len(vocabulary) - 1)
+            hit = vocabulary[at] == features
+            at, rows = distinct(at[hit], rows[hit])
+            found.append(at)
+            of.append(rows)
+    return np.concatenate(found), np.concatenate(of)
 
 
 def minimise_risk(
@@ -125,6 +137,7 @@ def fit(
     toxic texts hold it and, by the prior, a share of `min_toxic_share` of all
     texts that hold it is toxic.
     """
+    pass_few_texts_at_once(docs.sparkSession)
     marks = labels.select(F.col(key), F.col(label).alias("mark")).where("mark is not null")
     judged = docs.select(key).join(marks, key)
     n_toxic, share = judged.agg(F.count_if(F.col("mark") == 1), F.avg((F.col("mark") == 1).cast("int"))).first()
@@ -147,14 +160,15 @@ def fit(
         hasher = WordHasher(ascii_alphanumeric_or_other())
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
-            found, rows = distinct(*text_features(hasher, batch.column("text")))
-            names, at = np.unique(found, return_inverse=True)
-            in_toxic = np.bincount(at, weights=toxic[rows], minlength=len(names)).astype(np.int64)
-            every = np.bincount(at, minlength=len(names))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names.view(np.int64)), pa.array(in_toxic), pa.array(every - in_toxic)],
-                ["feature", "in_toxic", "in_open"],
-            )
+            for features in text_features(hasher, batch.column("text")):
+                found, rows = distinct(*features)
+                names, at = np.unique(found, return_inverse=True)
+                in_toxic = np.bincount(at, weights=toxic[rows], minlength=len(names)).astype(np.int64)
+                every = np.bincount(at, minlength=len(names))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names.view(np.int64)), pa.array(in_toxic), pa.array(every - in_toxic)],
+                    ["feature", "in_toxic", "in_open"],
+                )
 
     sizes = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     ratio = (F.col("in_toxic") / sizes.get(True, 1)) / ((F.col("in_open") + 1) / sizes.get(False, 1))
@@ -173,7 +187,7 @@ def fit(
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(ascii_alphanumeric_or_other())
         for batch in batches:
-            at, rows = known(*text_features(hasher, batch.column("text")), vocabulary)
+            at, rows = known(hasher, batch.column("text"), vocabulary)
             ends = np.searchsorted(rows, np.arange(batch.num_rows + 1))
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(at.astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), lists], ["toxic", "features"])
@@ -193,11 +207,13 @@ def fit(
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", to: str = "score") -> DataFrame:
     """Adds column `to`: how likely the text is toxic, from 0 to 1."""
 
+    pass_few_texts_at_once(docs.sparkSession)
+
     @F.arrow_udf("double")
     def toxicity(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher(ascii_alphanumeric_or_other())
         for column in columns:
-            at, rows = known(*text_features(hasher, column), model.features)
+            at, rows = known(hasher, column, model.features)
             z = np.bincount(rows, weights=model.weights[at], minlength=len(column)) + model.intercept
             yield pa.array(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
