@@ -149,7 +149,7 @@ def fit(
     )
     sample = (
         docs.select(key, text)
-        .join(confirmed, key, "left_semi")
+        .join(F.broadcast(confirmed), key, "left_semi")  # about max_toxic keys
         .select(F.col(text).alias("text"), F.lit(True).alias("toxic"))
         .union(
             docs.where(drawn(key, 1) < max_unlabelled / docs.count()).select(text, F.lit(False))
