@@ -5,7 +5,7 @@ share if the pair occurs in training text; else the probability of the word
 alone, times a backoff weight that makes each context sum to exactly one.  A
 word alone backs off to one unknown word in the same way.
 
-No task ever holds the model.  Documents are cut into blocks of about two
+No task ever holds the model.  Documents are cut into blocks of about one
 million words.  A block asks for each of its different words and pairs once:
 the questions go to the part of the model their hash names, are added up there
 with those of all other blocks, and the totals return in the order asked.
@@ -37,8 +37,8 @@ from panelcast.llm.hashing import (
 from panelcast.llm.sampling import fold
 from panelcast.workspace import cut_lineage
 
-BLOCK_TOKENS = 2_000_000
-PART_KEYS = 1_500_000
+BLOCK_TOKENS = 1_000_000
+PART_KEYS = 1_000_000
 KEY_BYTES = 6
 END = np.uint64(0x51ED270B2A6E9C35)
 DISCOUNTED = 5
@@ -55,6 +55,19 @@ def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, kind))
 
 
+def byte_planes(places: np.ndarray) -> bytes:
+    """Small whole numbers as their first bytes, then their second bytes and so on.
+
+    The later bytes are nearly all zero, which Spark's compression then removes.
+    """
+    return places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_byte_planes(planes: bytes) -> np.ndarray:
+    by_plane = np.frombuffer(planes, np.uint8).reshape(4, -1)
+    return by_plane.T.copy().view("<i4").ravel()
+
+
 def token_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of documents as places in the block's own list of different words.
 
@@ -79,7 +92,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
                 "learns": lists([learns], pa.bool_()),
                 "ends": lists([np.cumsum(sizes)], pa.int32()),
                 "vocabulary": lists([vocabulary[order].view(np.int64)], pa.int64()),
-                "tokens": lists([place[tokens]], pa.int32()),
+                "tokens": pa.array([byte_planes(place[tokens])], pa.binary()),
             }
             return pa.RecordBatch.from_pydict(columns)
 
@@ -100,7 +113,7 @@ def token_blocks(docs: DataFrame) -> DataFrame:
 
     return docs.mapInArrow(
         cut,
-        "block long, ids array<long>, learns array<boolean>, ends array<int>, vocabulary array<long>, tokens array<int>",
+        "block long, ids array<long>, learns array<boolean>, ends array<int>, vocabulary array<long>, tokens binary",
     )
 
 
@@ -109,10 +122,10 @@ class Block:
 
     def __init__(self, row: dict):
         self.number = row["block"]
-        self.ids, self.learns, self.ends, words, self.tokens = (
-            row[c].values.to_numpy(zero_copy_only=False)
-            for c in ("ids", "learns", "ends", "vocabulary", "tokens")
+        self.ids, self.learns, self.ends, words = (
+            row[c].values.to_numpy(zero_copy_only=False) for c in ("ids", "learns", "ends", "vocabulary")
         )
+        self.tokens = from_byte_planes(row["tokens"].as_py())
         self.vocabulary = words.view(np.uint64)
         self.sizes = np.diff(self.ends, prepend=0)
         self.learned = np.repeat(self.learns, self.sizes)
@@ -252,7 +265,7 @@ def score_texts(
         F.col(key).alias("id"), F.col(text).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns")
     )
     blocks = cut_lineage(token_blocks(chosen), "blocks")
-    tokens = blocks.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    tokens = blocks.agg(F.sum(F.octet_length("tokens")) / 4).first()[0] or 0
     parts = int(tokens // PART_KEYS) + 1
 
     def each_block(source: DataFrame, make: Callable[[Block, dict], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
