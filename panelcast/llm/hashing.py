@@ -16,16 +16,19 @@ SLICE_BYTES = 1 << 19
 
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def pass_few_texts_at_once(spark: SparkSession) -> None:
-    """Sends Python workers 1,000 rows at once instead of Spark's default 10,000.
+    """Sends Python workers at most 1,000 rows or 8 MB at once in this session.
 
-    Texts are much longer than the rows that default is made for.  Any other
-    value set in the session stays.
+    Texts are much longer than the rows that Spark's defaults are made for.
+    Settings made by the user stay.
     """
     if spark.conf.get(BATCH_ROWS) == "10000":
         spark.conf.set(BATCH_ROWS, "1000")
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(8 << 20))
 
 
 def ascii_alphanumeric_or_other() -> np.ndarray:
