@@ -11,8 +11,9 @@ from panelcast.spec import DEFAULT_HORIZON
 from panelcast.streaming import feeds
 from panelcast.workspace import run_dir
 
-FEED = "value_releases.parquet"
-FORECASTS = "scored_forecasts.parquet"
+# Patterns, because only those find a table both as one file and as a folder.
+FEED = "value_releases.parquet*"
+FORECASTS = "scored_forecasts.parquet*"
 
 
 def stream_release_dedup(spark: SparkSession, root: str) -> DataFrame:

@@ -76,14 +76,16 @@ def row_fingerprint(columns: list[str]) -> Column:
     """A 128-bit fingerprint of a row: two independent 64-bit hashes.
 
     Rows are compared by fingerprint instead of by all their columns (over
-    300 here), which keeps shuffles and sort keys small.  NaN hashes like NaN
-    and null like null, so equal rows always agree; two different rows agree
-    with probability about 2^-128.
+    300 here), which keeps shuffles and sort keys small.  The row is hashed as
+    JSON text with its nulls spelt out, because Spark's hash functions skip
+    nulls and would not tell apart rows whose values stand in other months.
+    Equal rows always agree; two different rows agree with probability about
+    2^-128.
     """
-    cols = [F.col(c) for c in columns]
+    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
     return F.struct(
-        F.xxhash64(*cols).alias("h1"),
-        F.xxhash64(F.lit("panelcast"), *cols).alias("h2"),
+        F.xxhash64(text).alias("h1"),
+        F.xxhash64(F.lit("panelcast"), text).alias("h2"),
     )
 
 

@@ -10,6 +10,7 @@ batch: the upserted state.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ def read_latest(spark: SparkSession, table: str, keys: list[str], schema=None) -
     """The current rows of an upsert table: per key, the row of the latest batch."""
     try:
         log = spark.read.parquet(table)
-    except Exception:
-        if schema is None:
+    except AnalysisException as missing:
+        if schema is None or missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     cols = [c for c in log.columns if c not in (*keys, "batch_id")]

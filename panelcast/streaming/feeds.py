@@ -45,12 +45,12 @@ ship_with_tasks(__name__)
 def landed_files(
     spark: SparkSession, folder: str, pattern: str, schema: T.StructType, files_per_batch: int = 1
 ) -> DataFrame:
-    """A stream of the Parquet files matching `pattern` landing in `folder`."""
+    """A stream of what lands in `folder` under `pattern`: Parquet files, or
+    folders of part files."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", pattern)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 
