@@ -181,22 +181,28 @@ def near_copies(
         described.where("words > 0").groupBy(*same_words).agg(F.min("id").alias("first"))
     )
     texts = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    places = texts.select("id", F.posexplode("sketches").alias("number", "sketch"))
+    # Sketches differ by number already.  The leader is the document of lowest
+    # rank; a rank is an id hashed one to one, and is turned back into it at the end.
+    places = texts.select("id", F.explode("sketches").alias("sketch"))
     leaders = (
-        places.groupBy("number", "sketch")
-        .agg(F.min(F.struct(F.xxhash64("id").alias("rank"), "id"))["id"].alias("leader"), F.count("*").alias("n"))
+        places.groupBy("sketch")
+        .agg(F.min(F.xxhash64("id")).alias("leader_rank"), F.count("*").alias("n"))
         .where("n > 1")
         .drop("n")
     )
     sizes = texts.select("id", "words")
+    leader_sizes = sizes.select(
+        F.xxhash64("id").alias("leader_rank"), F.col("id").alias("leader"), F.col("words").alias("leader_words")
+    )
     longer = F.greatest("words", "leader_words")
     met = cut_lineage(
-        places.join(leaders, ["number", "sketch"])
-        .where("id <> leader")
-        .select("id", "leader")
+        places.join(leaders, "sketch")
+        .where(F.xxhash64("id") != F.col("leader_rank"))
+        .select("id", "leader_rank")
         .distinct()
         .join(sizes, "id")
-        .join(sizes.select(F.col("id").alias("leader"), F.col("words").alias("leader_words")), "leader")
+        .join(leader_sizes, "leader_rank")
+        .drop("leader_rank")
         .withColumn("allowed", F.floor((1 - similarity) * longer + 1e-9).cast("int"))
         .where(F.abs(F.col("words") - F.col("leader_words")) <= F.col("allowed")),
         "met",
@@ -210,12 +216,15 @@ def near_copies(
         ),
         "symbols",
     )
+    leader_symbols = symbols.select(F.col("id").alias("leader"), F.col("symbols").alias("leader_symbols")).join(
+        met.select("leader").distinct(), "leader", "left_semi"
+    )
     # A narrow band settles most near-copies; only the rest are aligned in the full band.
     aligned = """case when levenshtein(symbols, leader_symbols, allowed div 6) >= 0 then true
                  else levenshtein(symbols, leader_symbols, allowed) >= 0 end"""
     links = (
         met.join(symbols, "id")
-        .join(symbols.select(F.col("id").alias("leader"), F.col("symbols").alias("leader_symbols")), "leader")
+        .join(leader_symbols, "leader")
         .where(F.expr(aligned))
         .select("id", "leader")
     )
