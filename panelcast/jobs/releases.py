@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.operators import releases as rel
 from panelcast.operators.reshape import with_series_key
@@ -57,7 +56,6 @@ def merge_releases_into_panel(spark: SparkSession, root: str) -> DataFrame:
     """Writes the long panel as a table, then merges the releases into it in place."""
     out = run_dir(spark, "merge_releases_into_panel")
     table = f"{out}/panel"
-    snapshot = load_long_panel(spark, root).withColumn("source", F.lit("snapshot"))
-    write_panel_table(snapshot, table)
+    write_panel_table(load_long_panel(spark, root), table)
     latest = rel.latest_values(read_releases(spark, root))
     return merge_table(table, latest, f"{out}/staging")

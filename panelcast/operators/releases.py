@@ -160,19 +160,37 @@ def approx_series_by_state(releases: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+PANEL_TABLE_COLUMNS = ("series_id", "period", "target", "source", "published_at", "posting_id")
+
+
 def merge_into_panel(panel: DataFrame, latest: DataFrame) -> DataFrame:
-    """Upsert: (series_id, period, target, source) over both inputs.
+    """Upsert: `PANEL_TABLE_COLUMNS` over both inputs, one row per (series_id, period).
 
-    A released value replaces the snapshot's; pairs only in the snapshot keep
-    its target (nulls too); series only in the releases get their released
-    months.  Applying the same releases twice gives the same panel.
+    The newest posting wins, whichever input holds it, and any posting
+    replaces a snapshot value.  Pairs only in the snapshot keep its target
+    (nulls too).  `panel` may be a long panel or the result of an earlier
+    merge, so feeds can be merged one after the other, in any order and again.
     """
-    snap = panel.select("series_id", "period", F.col("target").alias("_snap"))
-    rel = latest.select("series_id", "period", F.col("value").alias("_rel"), F.lit(True).alias("_has"))
-    joined = snap.join(rel, ["series_id", "period"], "full")
-    return joined.select(
+    stored = panel.select(*[c for c in PANEL_TABLE_COLUMNS if c in panel.columns])
+    released = latest.select(
+        "series_id",
+        "period",
+        F.col("value").alias("target"),
+        F.lit("release").alias("source"),
+        "published_at",
+        "posting_id",
+    )
+    # Snapshot rows have no posting, and null sorts below every posting.
+    newest = F.max_by(
+        F.struct("target", "source", "published_at", "posting_id"),
+        F.struct("published_at", "posting_id"),
+    )
+    rows = stored.unionByName(released, allowMissingColumns=True)
+    return rows.groupBy("series_id", "period").agg(newest.alias("_n")).select(
         "series_id",
         "period",
-        F.when(F.col("_has"), F.col("_rel")).otherwise(F.col("_snap")).alias("target"),
-        F.when(F.col("_has"), F.lit("release")).otherwise(F.lit("snapshot")).alias("source"),
+        "_n.target",
+        F.coalesce("_n.source", F.lit("snapshot")).alias("source"),
+        "_n.published_at",
+        "_n.posting_id",
     )

@@ -2,28 +2,36 @@
 
 Releases touch only recent months, so a merge rewrites only the year
 partitions that the releases reach (dynamic partition overwrite) and leaves
-the rest of the table alone.  The merged rows are first written to a staging
-folder of this run, so the table is never read and overwritten by the same
-plan, and a run stopped before the overwrite leaves the table as it was.
-Re-running after a stop recomputes the same rows from the same inputs, so
-the merge is idempotent.
+the rest of the table alone.  The merged rows are first written in full to a
+staging folder.  A merge that was stopped is run again with the same staging
+folder: it takes the staged rows if they are complete, so that no year is lost
+when the stop came while the table was being rewritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators.releases import merge_into_panel
+from panelcast.operators.releases import PANEL_TABLE_COLUMNS, merge_into_panel
 
-TABLE_COLUMNS = ("series_id", "period", "target", "source")
+RESULT_COLUMNS = ("series_id", "period", "target", "source")
 
 
 def write_panel_table(panel: DataFrame, path: str) -> None:
-    """Writes (series_id, period, target, source) partitioned by year."""
+    """Writes a long panel as `PANEL_TABLE_COLUMNS`, partitioned by year."""
     (
-        panel.select(*TABLE_COLUMNS)
-        .withColumn("year", F.year("period"))
+        panel.select(
+            "series_id",
+            "period",
+            "target",
+            F.lit("snapshot").alias("source"),
+            F.lit(None).cast("timestamp").alias("published_at"),
+            F.lit(None).cast("bigint").alias("posting_id"),
+            F.year("period").alias("year"),
+        )
         .repartition("year", "series_id")
         .write.mode("errorifexists")
         .partitionBy("year")
@@ -31,22 +39,34 @@ def write_panel_table(panel: DataFrame, path: str) -> None:
     )
 
 
+def finished_attempt(spark: SparkSession, staging: str) -> str | None:
+    """The folder under `staging` that an earlier run wrote to the end, if any."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return found[0].getPath().getParent().toString() if found else None
+
+
 def merge_table(path: str, latest: DataFrame, staging: str) -> DataFrame:
-    """Upserts the newest released values into the table at `path`."""
+    """Upserts the newest released values into the table at `path`.
+
+    `staging` belongs to this feed alone; give the same one to repeat a
+    stopped merge, and a new one for the next feed.
+    """
     spark = latest.sparkSession
-    years = sorted(
-        r["year"] for r in latest.select(F.year("period").alias("year")).distinct().collect()
-    )
-    table = spark.read.parquet(path)
-    touched = table.where(F.col("year").isin(years)).drop("year")
-    merged = merge_into_panel(touched, latest).withColumn("year", F.year("period"))
-    merged.write.mode("errorifexists").partitionBy("year").parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = finished_attempt(spark, staging)
+    if staged is None:
+        years = [r.year for r in latest.select(F.year("period").alias("year")).distinct().collect()]
+        touched = spark.read.parquet(path).where(F.col("year").isin(years))
+        staged = f"{staging}/attempt-{uuid.uuid4().hex[:12]}"
+        merged = merge_into_panel(touched, latest).withColumn("year", F.year("period"))
+        merged.write.mode("errorifexists").partitionBy("year").parquet(staged)
     (
-        staged.repartition("year", "series_id")
+        spark.read.parquet(staged)
+        .select(*PANEL_TABLE_COLUMNS, "year")
+        .repartition("year", "series_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*TABLE_COLUMNS)
+    return spark.read.parquet(path).select(*RESULT_COLUMNS)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.calendar import holiday_counts, join_calendar
 from panelcast.operators.reshape import clean_snapshot, unpivot_cells
-from panelcast.sources.tables import read_calendar, read_wide_snapshot
+from panelcast.sources.files import read_csv
+from panelcast.sources.tables import read_calendar, read_wide_csv, read_wide_snapshot
 
 PANEL_COLUMNS = ("series_id", "state", "city", "period", "target", "cnt_holidays")
 
@@ -35,6 +36,12 @@ def load_long_panel(spark: SparkSession, root: str) -> DataFrame:
     return long_panel(wide, months, read_calendar(spark, root))
 
 
+def long_panel_from_csv(spark: SparkSession, snapshot: str, calendar: str) -> DataFrame:
+    """`long_panel` over a wide snapshot and an event calendar given as CSV files."""
+    wide, months = read_wide_csv(spark, snapshot)
+    return long_panel(wide, months, read_csv(spark, calendar))
+
+
 def write_panel(panel: DataFrame, path: str) -> DataFrame:
     """Writes the panel as Parquet to a new path and reads it back.
 

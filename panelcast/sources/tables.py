@@ -7,10 +7,14 @@ stored layout fails loudly instead of flowing into the panel.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.periods import parse_month_label
+from panelcast.sources.files import read_csv
 
 # Attribute columns of the wide snapshot, in stored order, before the months.
 WIDE_ATTRIBUTES = T.StructType(
@@ -111,6 +115,28 @@ def read_wide_snapshot(
     return spark.read.schema(schema).parquet(path), months
 
 
+def read_wide_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """A wide snapshot from a headered CSV, in the shape of `read_wide_snapshot`.
+
+    Attribute headers may be written `RegionName` or `region_name`, and months
+    `2017-12-31`, `2017-12` or `m2017_12`.  Any other header raises.
+    """
+    table = read_csv(spark, path)
+    attributes = {f.name.replace("_", ""): f for f in WIDE_ATTRIBUTES}
+    columns, months = [], []
+    for name in table.columns:
+        field = attributes.pop(name.replace("_", "").lower(), None)
+        if field is None:
+            label = re.sub(r"^(\d{4})-(\d{2})(-\d{2})?$", r"m\1_\2", name)
+            parse_month_label(label)  # raises on a non-month
+            months.append(label)
+            field = T.StructField(label, T.DoubleType())
+        columns.append(F.col(f"`{name}`").cast(field.dataType).alias(field.name))
+    if attributes or len(set(months)) != len(months):
+        raise ValueError(f"wide CSV lacks {sorted(attributes)} or names one month twice")
+    return table.select(*columns), months
+
+
 def read_calendar(
     spark: SparkSession, root: str, name: str = "holiday_calendar"
 ) -> DataFrame:

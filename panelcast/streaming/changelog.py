@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def batch_writer(table: str):
@@ -24,14 +25,19 @@ def batch_writer(table: str):
     return write
 
 
-def read_latest(spark: SparkSession, table: str, keys: list[str], schema=None) -> DataFrame:
-    """The current rows of an upsert table: per key, the row of the latest batch."""
+def read_changes(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """All rows written so far, with their batch_id; none if no batch has run yet."""
     try:
-        log = spark.read.parquet(table)
+        return spark.read.parquet(table)
     except AnalysisException as missing:
-        if schema is None or missing.getCondition() != "PATH_NOT_FOUND":
+        if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
+
+
+def read_latest(spark: SparkSession, table: str, keys: list[str], schema: T.StructType) -> DataFrame:
+    """The current rows of an upsert table: per key, the row of the latest batch."""
+    log = read_changes(spark, table, schema)
     cols = [c for c in log.columns if c not in (*keys, "batch_id")]
     latest = log.groupBy(*keys).agg(
         F.max_by(F.struct(*cols), F.col("batch_id")).alias("_r")

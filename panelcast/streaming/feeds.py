@@ -4,9 +4,8 @@ Sources are folders of landed Parquet files, picked up in the order they
 land (`maxFilesPerTrigger` bounds a micro-batch).  Every query checkpoints
 its progress and state, so a stopped query resumes where it left off:
 
-* stream_release_dedup — each posting once, at its earliest arrival
-  (`applyInPandasWithState`, state: posting seen), to a Parquet file sink,
-  whose commit log makes output exactly once.
+* stream_release_dedup — each posting once, at its earliest arrival; ids that
+  an earlier micro-batch wrote are left out.
 * stream_release_counts_by_state — postings and distinct series per state
   and publication day, for postings that arrive within 7 days of
   publication.  A watermark on publication time (8 days) bounds the
@@ -34,9 +33,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from panelcast.functions.arrays import is_number, quantile_array
 from panelcast.functions.keys import series_key
 from panelcast.functions.periods import lit_date, utc_date
-from panelcast.operators.releases import normalise
+from panelcast.operators.releases import dedup_postings, normalise
 from panelcast.sources.tables import FORECAST_RECORDS_SCHEMA, RELEASES_SCHEMA
-from panelcast.streaming.changelog import batch_writer, read_latest
+from panelcast.streaming.changelog import batch_writer, read_changes, read_latest
 from panelcast.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -64,34 +63,20 @@ def _run(query_writer, checkpoint: str, timeout: float | None = None) -> None:
 
 # -- release de-duplication -------------------------------------------------
 
-def _first_arrival(key, batches, state):
-    """Emits a posting's earliest copy the first time the posting is seen."""
-    frames = list(batches)
-    if state.exists:
-        return
-    rows = pd.concat(frames).sort_values(["received_at"], kind="stable").head(1)
-    state.update((True,))
-    yield rows
-
-
 def stream_release_dedup(
     spark: SparkSession, folder: str, out: str, checkpoint: str, pattern: str = "value_releases*.parquet"
 ) -> DataFrame:
     feed = landed_files(spark, folder, pattern, RELEASES_SCHEMA)
-    # pandas cannot tell NaN from null, so NaN values travel as a flag.
-    flagged = feed.withColumn("value_is_nan", F.isnan("value"))
-    schema = T.StructType([*RELEASES_SCHEMA.fields, T.StructField("value_is_nan", T.BooleanType())])
-    firsts = flagged.groupBy("posting_id").applyInPandasWithState(
-        _first_arrival, schema, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    ).select(
-        *[
-            F.when(F.col("value_is_nan"), F.lit(float("nan"))).otherwise(F.col("value")).alias("value")
-            if c == "value" else F.col(c)
-            for c in RELEASES_SCHEMA.fieldNames()
-        ]
-    )
-    _run(firsts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.schema(RELEASES_SCHEMA).parquet(out)
+    append = batch_writer(out)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_changes(batch.sparkSession, out, RELEASES_SCHEMA).where(F.col("batch_id") < batch_id)
+        # Only ids that come again are taken from the written table, however long it grows.
+        repeated = earlier.select("posting_id").join(batch.select("posting_id"), "posting_id", "left_semi")
+        append(dedup_postings(batch).join(repeated, "posting_id", "left_anti"), batch_id)
+
+    _run(feed.writeStream.foreachBatch(write), checkpoint)
+    return read_changes(spark, out, RELEASES_SCHEMA).select(*RELEASES_SCHEMA.fieldNames())
 
 
 # -- counts per state and day -------------------------------------------------
@@ -130,11 +115,13 @@ def stream_release_counts_by_state(
         "published_at",
         F.upper(F.trim("state")).alias("state"),
         series_key("zip").alias("series_id"),
-        F.window("published_at", "1 day").alias("w"),
     )
     delay = f"{int(allowed.total_seconds() // 86400) + 1} days"
-    postings = on_time.withWatermark("published_at", delay).dropDuplicatesWithinWatermark(
-        ["posting_id"]
+    # The window takes the watermark over, so that the state of past days is dropped.
+    postings = (
+        on_time.withWatermark("published_at", delay)
+        .dropDuplicatesWithinWatermark(["posting_id"])
+        .select("state", "series_id", F.window("published_at", "1 day").alias("w"))
     )
     each = postings.select("state", "w", F.lit(1).alias("p"), F.lit(0).alias("s"))
     firsts = postings.dropDuplicates(["state", "w", "series_id"]).select(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 
 from panelcast.jobs import datasets, streams
 from panelcast.operators.reshape import clean_snapshot
+from panelcast.plans.panel_table import merge_table, write_panel_table
+from panelcast.plans.postprocess import write_comparison
+from panelcast.plans.prepare import long_panel_from_csv
 from panelcast.sources.files import read_csv, write_csv
 
 
@@ -53,3 +57,52 @@ def test_streams_read_tables_stored_as_folders(spark, small_root, tmp_path):
 def test_roll_forward_covariates_have_no_gaps(spark, small_root):
     records = datasets.roll_forward_datasets(spark, small_root)
     assert records.where("exists(dynamic_feat[0], x -> x is null)").count() == 0
+
+
+def test_comparison_table_keeps_text_and_types(spark, tmp_path):
+    rows = [("00501", ' New\n"York" ', dt.date(2018, 1, 1), 1.5, None), ("00502", None, dt.date(2018, 2, 1), None, 2.0)]
+    df = spark.createDataFrame(rows, "series_id string, city string, period date, target double, predicted double")
+    assert sorted(map(tuple, write_comparison(df, str(tmp_path / "out")).collect())) == rows
+
+
+JANUARY, FEBRUARY = dt.date(2019, 1, 1), dt.date(2020, 2, 1)
+LATEST = "series_id string, period date, value double, posting_id long, published_at timestamp"
+
+
+def test_feeds_merge_one_after_the_other(spark, tmp_path):
+    table = str(tmp_path / "panel")
+    panel = [("00501", JANUARY, 1.0), ("00501", FEBRUARY, 2.0), ("00502", FEBRUARY, None)]
+    write_panel_table(spark.createDataFrame(panel, "series_id string, period date, target double"), table)
+
+    def merge(name, *rows, into=table):
+        latest = spark.createDataFrame(list(rows), LATEST)
+        return {r[:2]: r[2:] for r in map(tuple, merge_table(into, latest, str(tmp_path / name)).collect())}
+
+    early, late = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    merge("first", ("00501", FEBRUARY, 20.0, 5, late))
+    second = (("00501", FEBRUARY, 10.0, 4, early), ("00503", FEBRUARY, 3.0, 6, late))
+    want = {
+        ("00501", JANUARY): (1.0, "snapshot"),
+        ("00501", FEBRUARY): (20.0, "release"),
+        ("00502", FEBRUARY): (None, "snapshot"),
+        ("00503", FEBRUARY): (3.0, "release"),
+    }
+    assert merge("second", *second) == want
+    assert merge("again", *second) == want
+    # A table that a stopped merge left without a year gets it back from the staged rows.
+    stopped = str(tmp_path / "stopped")
+    shutil.copytree(f"{table}/year=2019", f"{stopped}/year=2019")
+    assert merge("second", *second, into=stopped) == want
+
+
+def test_panel_from_csv(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(
+        "RegionID,SizeRank,RegionName,RegionType,StateName,State,City,Metro,CountyName,2017-11-30,2017-12-31\n"
+        "1,2,00501,Zip,NY,NY,Holtsville,,Suffolk,100.5,\n"
+    )
+    (tmp_path / "events.csv").write_text("date,holiday_name\n2017-12-25,Christmas\n2017-12-26,Boxing Day\n")
+    rows = long_panel_from_csv(spark, str(tmp_path / "wide.csv"), str(tmp_path / "events.csv")).collect()
+    assert sorted(map(tuple, rows), key=lambda r: r[3]) == [
+        ("00501", "NY", "Holtsville", dt.date(2017, 11, 1), 100.5, 0),
+        ("00501", "NY", "Holtsville", dt.date(2017, 12, 1), None, 2),
+    ]
