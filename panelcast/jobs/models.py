@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from panelcast.models import baselines
 from panelcast.models.boosted import BoostedForecaster
 from panelcast.models.linear import LinearForecaster, fit_coefficients
+from panelcast.models.selection import best_methods, chosen_forecasts
+from panelcast.models.trend import local_trend
 from panelcast.models.windows import training_examples
 from panelcast.operators import metrics
 from panelcast.operators.forecasts import forecast_cells
@@ -94,6 +96,11 @@ def seasonal_naive_forecast(spark: SparkSession, root: str) -> DataFrame:
     return baselines.seasonal_naive(load_long_panel(spark, root), CUTOFF, HORIZON)
 
 
+def forecast_local_trend(spark: SparkSession, root: str) -> DataFrame:
+    """36 months for every series from a small trend model of its own."""
+    return local_trend(load_long_panel(spark, root), CUTOFF, HORIZON)
+
+
 def baseline_comparison(spark: SparkSession, root: str) -> DataFrame:
     """RMSE of four methods on their own cells and on cells all four cover."""
     panel = reusable_panel(spark, root)
@@ -167,6 +174,28 @@ def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _forecasts_by_method(panel: DataFrame, cutoff: dt.date) -> dict[str, DataFrame]:
+    """Forecasts of the simplest method first, as series_id, period and predicted."""
+    linear = LinearForecaster.fit(panel, cutoff, CONTEXT, HORIZON).forecast(panel)
+    return {
+        "naive": baselines.naive_last_value(panel, cutoff, HORIZON),
+        "local": local_trend(panel, cutoff, HORIZON),
+        "linear": linear.withColumnRenamed("q50", "predicted"),
+    }
+
+
+def select_forecaster_per_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each series forecast by the method that did best on its own last three training years.
+
+    The chosen methods are written as a table of their own.
+    """
+    panel = reusable_panel(spark, root)
+    trial = _forecasts_by_method(panel, add_months(CUTOFF, -HORIZON))
+    known = panel.where((F.col("period") <= F.lit(CUTOFF)) & F.col("target").isNotNull())
+    choices = cut_lineage(best_methods(known, trial), "chosen_methods")
+    return chosen_forecasts(choices, _forecasts_by_method(panel, CUTOFF))
+
+
 def tune_linear_context(spark: SparkSession, root: str) -> DataFrame:
     """Context length chosen by inner-cutoff RMSE; ties go to the shorter."""
     panel = reusable_panel(spark, root)

@@ -14,7 +14,8 @@ from panelcast.operators.packing import (
     pack_series_aligned as _pack_aligned,
     pack_series_compact as _pack_compact,
 )
-from panelcast.plans.prepare import load_long_panel, write_panel
+from panelcast.plans.prepare import load_long_panel, long_panel_from_csv, write_panel
+from panelcast.sources.files import publish_csv
 from panelcast.sources.tables import read_calendar, read_wide_snapshot
 from panelcast.spec import DEFAULT_HORIZON, PANEL_LAST
 from panelcast.workspace import run_dir
@@ -175,3 +176,14 @@ def snapshot_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return reshape.snapshot_quarantine(wide).select(
         "region_id", "region_name", "series_id", "state", "city", "reason"
     )
+
+
+def state_value_index(spark: SparkSession, root: str) -> DataFrame:
+    return stats.state_value_index(load_long_panel(spark, root))
+
+
+def publish_panel_from_csv(
+    spark: SparkSession, snapshot: str, calendar: str, output: str
+) -> DataFrame:
+    """The long panel from a wide CSV and an event CSV, published as CSV at `output`."""
+    return publish_csv(long_panel_from_csv(spark, snapshot, calendar), output)

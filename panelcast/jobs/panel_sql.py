@@ -369,3 +369,23 @@ SELECT k.region_id, k.region_name, k.series_id, k.state, k.city,
 FROM k LEFT JOIN versions v USING (series_id)
 WHERE NOT k.ok OR v.v > 1
 """
+
+STATE_VALUE_INDEX_SQL = _with_panel(
+    """, pairs AS (
+  SELECT a.state, a.period, a.target, b.target AS earlier
+  FROM long_panel a
+  LEFT JOIN long_panel b
+    ON b.series_id = a.series_id AND b.period = a.period - INTERVAL 1 MONTH
+  WHERE a.target IS NOT NULL
+),
+monthly AS (
+  SELECT state, period, count(earlier) AS matched,
+         sum(target) FILTER (WHERE earlier IS NOT NULL) / nullif(sum(earlier), 0) - 1 AS change,
+         min(period) OVER (PARTITION BY state) AS first
+  FROM pairs GROUP BY state, period
+)
+SELECT state, period, matched, change,
+       100 * product(1 + coalesce(change, 0)) OVER (PARTITION BY state ORDER BY period) AS value_index
+FROM monthly WHERE change IS NOT NULL OR period = first
+"""
+)

@@ -11,7 +11,7 @@ from panelcast.operators.reshape import with_series_key
 from panelcast.plans.panel_table import merge_table, write_panel_table
 from panelcast.plans.prepare import load_long_panel
 from panelcast.sources.tables import read_releases, read_wide_snapshot
-from panelcast.workspace import run_dir
+from panelcast.workspace import cut_lineage, run_dir
 
 
 def release_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -59,3 +59,9 @@ def merge_releases_into_panel(spark: SparkSession, root: str) -> DataFrame:
     write_panel_table(load_long_panel(spark, root), table)
     latest = rel.latest_values(read_releases(spark, root))
     return merge_table(table, latest, f"{out}/staging")
+
+
+def panel_versions(spark: SparkSession, root: str) -> DataFrame:
+    """The table of all values the panel has held; `panel_as_of` reads a past state from it."""
+    versions = rel.panel_versions(load_long_panel(spark, root), read_releases(spark, root))
+    return cut_lineage(versions, "panel_versions")

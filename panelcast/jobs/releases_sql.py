@@ -1,5 +1,7 @@
 """Reference SQL for the release-feed jobs (DuckDB, tables as views)."""
 
+from panelcast.jobs.panel_sql import LONG_PANEL_CTE
+
 # Valid postings: padded key, month start of a yyyy-MM or real yyyy-MM-dd
 # period, NaN read as null; a posting is valid with a period and a value.
 VALID_POSTINGS_CTE = r"""
@@ -133,3 +135,30 @@ SELECT series_id, min(received_at) AS first_received,
        arg_min(posting_id, (received_at, posting_id)) AS posting_id
 FROM valid WHERE series_id NOT IN (SELECT series_id FROM snap) GROUP BY 1
 """
+
+# For each instant at which postings of a month arrived, the newest posting by then.
+PANEL_VERSIONS_SQL = "WITH " + LONG_PANEL_CTE.rstrip() + ",\n" + VALID_POSTINGS_CTE + """
+, postings AS (
+  SELECT series_id, period_start AS period, posting_id, any_value(clean_value) AS value,
+         any_value(published_at) AS published_at, min(received_at) AS arrival
+  FROM valid GROUP BY ALL
+),
+moments AS (
+  SELECT t.series_id, t.period, t.arrival,
+         arg_max(p.value, (p.published_at, p.posting_id)) AS value,
+         arg_max(p.posting_id, (p.published_at, p.posting_id)) AS posting_id
+  FROM (SELECT DISTINCT series_id, period, arrival FROM postings) t
+  JOIN postings p ON p.series_id = t.series_id AND p.period = t.period AND p.arrival <= t.arrival
+  GROUP BY ALL
+  UNION ALL
+  SELECT series_id, period, NULL, target, NULL FROM long_panel WHERE target IS NOT NULL
+),
+changes AS (
+  SELECT * FROM moments
+  WINDOW w AS (PARTITION BY series_id, period ORDER BY arrival NULLS FIRST)
+  QUALIFY lag(value) OVER w IS DISTINCT FROM value
+)
+SELECT series_id, period, row_number() OVER w AS version, value, arrival AS valid_from,
+       lead(arrival) OVER w AS valid_to, posting_id
+FROM changes WINDOW w AS (PARTITION BY series_id, period ORDER BY arrival NULLS FIRST)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.keys import series_key
@@ -194,3 +194,54 @@ def merge_into_panel(panel: DataFrame, latest: DataFrame) -> DataFrame:
         "_n.published_at",
         "_n.posting_id",
     )
+
+
+def panel_versions(panel: DataFrame, releases: DataFrame) -> DataFrame:
+    """Every value a (series_id, period) has held, with the time it was current.
+
+    The current value is that of the newest posting that has arrived, and the
+    panel's own target before any has.  A version starts when that value
+    changes; postings that arrive at one instant take effect together.
+    valid_from is null for a snapshot value, valid_to for the last version.
+    """
+    held = panel.where(F.col("target").isNotNull()).select(
+        "series_id", "period", F.col("target").alias("value")
+    )
+    posted = normalise(dedup_postings(releases)).where("valid").select(
+        "series_id",
+        F.col("period_start").alias("period"),
+        F.col("clean_value").alias("value"),
+        F.col("received_at").alias("valid_from"),
+        "published_at",
+        "posting_id",
+    )
+    pair = Window.partitionBy("series_id", "period")
+    in_time = pair.orderBy("valid_from")
+    # Rows of one instant are peers in this frame, so they all see its newest posting.
+    newest = F.max(F.struct("published_at", "posting_id", "value")).over(
+        in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    steps = (
+        held.unionByName(posted, allowMissingColumns=True)
+        .withColumn("now", newest)
+        .withColumn("before", F.lag("now").over(in_time))
+        .where(F.col("before").isNull() | (F.col("now.value") != F.col("before.value")))
+    )
+    return steps.select(
+        "series_id",
+        "period",
+        F.row_number().over(in_time).alias("version"),
+        "now.value",
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        "now.posting_id",
+    )
+
+
+def panel_as_of(versions: DataFrame, moment: dt.datetime) -> DataFrame:
+    """series_id, period and target as the panel stood at `moment`."""
+    started = F.col("valid_from").isNull() | (F.col("valid_from") <= F.lit(moment))
+    lasting = F.col("valid_to").isNull() | (F.col("valid_to") > F.lit(moment))
+    return versions.where(started & lasting).select(
+        "series_id", "period", F.col("value").alias("target")
+    )

@@ -101,3 +101,33 @@ def top_growth_by_state(
     return ranked.where(F.col("rank") <= k).select(
         "state", F.col("rank").cast("int"), "series_id", "growth"
     )
+
+
+def state_value_index(panel: DataFrame) -> DataFrame:
+    """A chained index of each state's values, 100 in its first observed month.
+
+    A month's change compares only series with a value in both that month and
+    the month before, so regions entering or leaving the data do not move the
+    index.  Months without such series, or whose earlier values sum to 0, are
+    left out.  Only one row per state and month reaches the window.
+    """
+    values = panel.withColumn("earlier", value_months_ago(1)).where(F.col("target").isNotNull())
+    matched = F.col("earlier").isNotNull()
+    monthly = values.groupBy("state", "period").agg(
+        F.count_if(matched).alias("matched"),
+        (
+            F.try_divide(F.sum(F.when(matched, F.col("target"))), F.sum("earlier")) - 1
+        ).alias("change"),
+    )
+    by_month = Window.partitionBy("state").orderBy("period")
+    return (
+        monthly.withColumn("first", F.min("period").over(Window.partitionBy("state")))
+        .where(F.col("change").isNotNull() | (F.col("period") == F.col("first")))
+        .select(
+            "state",
+            "period",
+            "matched",
+            "change",
+            (100 * F.product(1 + F.coalesce("change", F.lit(0.0))).over(by_month)).alias("value_index"),
+        )
+    )

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.releases import PANEL_TABLE_COLUMNS, merge_into_panel
+from panelcast.sources.files import finished_folders
 
 RESULT_COLUMNS = ("series_id", "period", "target", "source")
 
@@ -39,13 +40,6 @@ def write_panel_table(panel: DataFrame, path: str) -> None:
     )
 
 
-def finished_attempt(spark: SparkSession, staging: str) -> str | None:
-    """The folder under `staging` that an earlier run wrote to the end, if any."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{staging}/*/_SUCCESS")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
-    return found[0].getPath().getParent().toString() if found else None
-
-
 def merge_table(path: str, latest: DataFrame, staging: str) -> DataFrame:
     """Upserts the newest released values into the table at `path`.
 
@@ -53,8 +47,10 @@ def merge_table(path: str, latest: DataFrame, staging: str) -> DataFrame:
     stopped merge, and a new one for the next feed.
     """
     spark = latest.sparkSession
-    staged = finished_attempt(spark, staging)
-    if staged is None:
+    finished = finished_folders(spark, staging)
+    if finished:
+        staged = finished[0]
+    else:
         years = [r.year for r in latest.select(F.year("period").alias("year")).distinct().collect()]
         touched = spark.read.parquet(path).where(F.col("year").isin(years))
         staged = f"{staging}/attempt-{uuid.uuid4().hex[:12]}"

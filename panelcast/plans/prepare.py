@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from panelcast.operators.calendar import holiday_counts, join_calendar
 from panelcast.operators.reshape import clean_snapshot, unpivot_cells
-from panelcast.sources.files import read_csv
-from panelcast.sources.tables import read_calendar, read_wide_csv, read_wide_snapshot
+from panelcast.sources.files import read_csv_columns
+from panelcast.sources.tables import EVENT_COLUMNS, read_calendar, read_wide_csv, read_wide_snapshot
 
 PANEL_COLUMNS = ("series_id", "state", "city", "period", "target", "cnt_holidays")
+PANEL_SCHEMA = (
+    "series_id string, state string, city string, period date, target double, cnt_holidays bigint"
+)
 
 
 def long_panel(wide: DataFrame, months: list[str], calendar: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def load_long_panel(spark: SparkSession, root: str) -> DataFrame:
 def long_panel_from_csv(spark: SparkSession, snapshot: str, calendar: str) -> DataFrame:
     """`long_panel` over a wide snapshot and an event calendar given as CSV files."""
     wide, months = read_wide_csv(spark, snapshot)
-    return long_panel(wide, months, read_csv(spark, calendar))
+    return long_panel(wide, months, read_csv_columns(spark, calendar, EVENT_COLUMNS))
 
 
 def write_panel(panel: DataFrame, path: str) -> DataFrame:

@@ -40,6 +40,9 @@ CALENDAR_SCHEMA = T.StructType(
     ]
 )
 
+# The calendar columns that event counts need.
+EVENT_COLUMNS = T.StructType([CALENDAR_SCHEMA["date"], CALENDAR_SCHEMA["holiday_name"]])
+
 RELEASES_SCHEMA = T.StructType(
     [
         T.StructField("posting_id", T.LongType()),

@@ -24,6 +24,7 @@ CASES = [
         rjobs.merge_releases_into_panel,
         panel_sql.MERGE_RELEASES_INTO_PANEL_SQL,
     ),
+    ("panel_versions", rjobs.panel_versions, rsql.PANEL_VERSIONS_SQL),
     ("explode_forecasts", fjobs.explode_forecasts, fsql.EXPLODE_FORECASTS_SQL),
     ("quantile_crossings", fjobs.quantile_crossings, fsql.QUANTILE_CROSSINGS_SQL),
     ("postprocess_forecasts", fjobs.postprocess_forecasts, fsql.POSTPROCESS_FORECASTS_SQL),

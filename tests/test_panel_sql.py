@@ -29,6 +29,7 @@ CASES = [
     ("panel_gap_report", jobs.panel_gap_report, sql.PANEL_GAP_REPORT_SQL),
     ("wide_key_audit", jobs.wide_key_audit, sql.WIDE_KEY_AUDIT_SQL),
     ("duplicate_series_periods", jobs.duplicate_series_periods, sql.DUPLICATE_SERIES_PERIODS_SQL),
+    ("state_value_index", jobs.state_value_index, sql.STATE_VALUE_INDEX_SQL),
     ("snapshot_quarantine", jobs.snapshot_quarantine, sql.SNAPSHOT_QUARANTINE_SQL),
 ]
 
