@@ -207,7 +207,8 @@ def near_copies(
         .where(F.abs(F.col("words") - F.col("leader_words")) <= F.col("allowed")),
         "met",
     )
-    needed = met.select("id").union(met.select("leader")).distinct()
+    # Written first, so that its size is known before the texts would be shuffled to meet it.
+    needed = cut_lineage(met.select("id").union(met.select("leader")).distinct(), "needed")
     symbols = cut_lineage(
         word_symbols(
             docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
