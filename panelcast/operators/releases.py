@@ -207,7 +207,8 @@ def panel_versions(panel: DataFrame, releases: DataFrame) -> DataFrame:
     held = panel.where(F.col("target").isNotNull()).select(
         "series_id", "period", F.col("target").alias("value")
     )
-    posted = normalise(dedup_postings(releases)).where("valid").select(
+    # A copy that arrives later than its posting changes no value, so copies may stay.
+    posted = normalise(releases).where("valid and received_at is not null").select(
         "series_id",
         F.col("period_start").alias("period"),
         F.col("clean_value").alias("value"),
