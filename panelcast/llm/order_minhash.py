@@ -7,9 +7,13 @@ order.  Several sketches with different hashes are taken.  Documents that meet
 are compared by a banded word alignment, and are near-copies if their edit
 similarity (1 - edits / words of the longer text) reaches the threshold.
 
-Within a group that shares a sketch, members are compared with one leader (the
-same in most of the group's sketches) instead of with each other, so work grows
-with the number of documents even if a third of them are copies.
+Within a group that shares a sketch, members are first compared with one leader,
+the document that meets the most others, which joins most copies of one text in
+as many comparisons as there are copies.  Then documents that are not joined yet
+are compared with the one whose words are most like theirs, and at last with all
+they share a sketch with.  No two documents that share a sketch stay apart
+unless their edit similarity is too low: it was computed, or their word counts
+alone need too many edits.
 
 Words are runs of digits, letters and non-ASCII characters, with A-Z folded.
 Defined results: documents with the same word sequence are copies whatever
@@ -40,6 +44,8 @@ from panelcast.workspace import cut_lineage
 SHORT_WORDS = 60
 SHORT_RUN = 2
 POSITION_BITS = np.uint64(24)
+TALLY = 128
+BLOCK_ROWS = 4096
 
 
 def sequence_digests(words: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +109,16 @@ def order_sketches(runs: np.ndarray, bounds: np.ndarray, sketches: int) -> np.nd
     return out
 
 
+def word_tallies(words: np.ndarray, rows: np.ndarray, texts: int) -> pa.Array:
+    """How many words of each text fall in each of `TALLY` bins, one byte a bin, at most 255."""
+    bins = rows * TALLY + (words % np.uint64(TALLY)).astype(np.int64)
+    counts = np.minimum(np.bincount(bins, minlength=texts * TALLY), 255).astype(np.uint8)
+    ends = np.arange(texts + 1, dtype=np.int32) * np.int32(TALLY)
+    return pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer(ends), pa.py_buffer(counts)])
+
+
 def text_sketches(docs: DataFrame, key: str, text: str, run: int, sketches: int) -> DataFrame:
-    """Columns id, words, digest_1, digest_2, sketches (array<long>) per document."""
+    """Columns id, words, digest_1, digest_2, tally, sketches (array<long>) per document."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(ascii_alphanumeric_or_other())
@@ -131,13 +145,14 @@ def text_sketches(docs: DataFrame, key: str, text: str, run: int, sketches: int)
                         pa.array(size.astype(np.int32)),
                         pa.array(one.view(np.int64)),
                         pa.array(two.view(np.int64)),
+                        word_tallies(words, rows, batch.num_rows),
                         pa.ListArray.from_arrays(pa.array(ends), pa.array(lists[used].view(np.int64))),
                     ],
-                    ["id", "words", "digest_1", "digest_2", "sketches"],
+                    ["id", "words", "digest_1", "digest_2", "tally", "sketches"],
                 )
 
     return docs.select(F.col(key).alias("id"), F.col(text).alias("text")).mapInArrow(
-        describe, "id long, words int, digest_1 long, digest_2 long, sketches array<long>"
+        describe, "id long, words int, digest_1 long, digest_2 long, tally binary, sketches array<long>"
     )
 
 
@@ -161,6 +176,121 @@ def word_symbols(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(spell, "id long, symbols string")
 
 
+def led_pairs(shared: DataFrame, similarity: float) -> DataFrame:
+    """Each document with the leaders of its sketches: a, b and the edits allowed."""
+    meetings = shared.groupBy("id").agg(F.sum("n").alias("meetings"))
+    first = F.max(F.struct("meetings", F.xxhash64("id").alias("rank"), "id", "words"))
+    leaders = shared.join(meetings, "id").groupBy("sketch").agg(first.alias("leader"))
+    longer = F.greatest("words", "leader.words")
+    return (
+        shared.join(leaders, "sketch")
+        .where("id <> leader.id")
+        .select(
+            F.least("id", "leader.id").alias("a"),
+            F.greatest("id", "leader.id").alias("b"),
+            F.floor((1 - similarity) * longer + 1e-9).cast("int").alias("allowed"),
+            F.abs(F.col("words") - F.col("leader.words")).alias("least_edits"),
+        )
+        .where("least_edits <= allowed")
+        .select("a", "b", "allowed")
+        .distinct()
+    )
+
+
+def unjoined_pairs(
+    shared: DataFrame, tallies: DataFrame, links: DataFrame, similarity: float, nearest: bool
+) -> DataFrame:
+    """Pairs that share a sketch but no chain of `links`: a, b and the edits allowed.
+
+    Pairs whose word counts need more edits than allowed are left out.  With
+    `nearest`, each document comes with only the one that needs the fewest.
+    """
+    groups = connected_components(links, "a", "b").withColumnRenamed("node", "id")
+    placed = shared.drop("n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("parts")
+    several = (
+        placed.groupBy("sketch")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), parts)
+        .where("low < high")
+        .select("sketch", "parts")
+    )
+    open_places = cut_lineage(placed.join(several, "sketch"), "open")
+    shares = max(1, open_places.count() // 2048)
+    # A sketch of many documents is compared in blocks, each pair of parts by a task of its own.
+    dealt = (
+        open_places.join(tallies, "id")
+        .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("low", F.least("part", "other"))
+        .withColumn("high", F.greatest("part", "other"))
+        .withColumn("share", F.when(F.col("parts") == 1, F.pmod("sketch", F.lit(shares))).otherwise(F.col("sketch")))
+        .drop("parts", "other")
+    )
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("sketch", "ascending"), ("words", "ascending")])
+        ids, sketch, words, component, part = (
+            group.column(c).to_numpy() for c in ("id", "sketch", "words", "component", "part")
+        )
+        split = group.column("low")[0].as_py() != group.column("high")[0].as_py()
+        tally = np.frombuffer(b"".join(group.column("tally").to_pylist()), np.uint8).reshape(-1, TALLY)
+        total = tally.sum(1, dtype=np.int64)
+        allowed = np.floor((1 - similarity) * words + 1e-9).astype(np.int32)
+        fewest, partner = np.full(len(ids), np.iinfo(np.int64).max), np.full(len(ids), -1)
+        found = [np.zeros((2, 0), np.int64)]
+        # Rows are in order of length: a row too long for another ends the search for that one.
+        one, step = np.arange(len(ids)), 0
+        while len(one):
+            step += 1
+            one = one[one + step < len(ids)]
+            one = one[(sketch[one] == sketch[one + step]) & (words[one + step] - words[one] <= allowed[one + step])]
+            apart = component[one] != component[one + step]
+            if split:
+                apart &= part[one] != part[one + step]
+            x = one[apart]
+            y = x + step
+            edits = np.maximum(tally[x], tally[y]).sum(1, dtype=np.int64) - np.minimum(total[x], total[y])
+            close = edits <= allowed[y]
+            x, y, edits = x[close], y[close], edits[close]
+            if not nearest:
+                found.append(np.stack((x, y)))
+                continue
+            for here, there in ((x, y), (y, x)):
+                better = edits < fewest[here]
+                fewest[here[better]], partner[here[better]] = edits[better], there[better]
+        if nearest:
+            met = np.flatnonzero(partner >= 0)
+            found.append(np.stack((met, partner[met])))
+        x, y = np.concatenate(found, axis=1)
+        return pa.table(
+            {
+                "a": np.minimum(ids[x], ids[y]),
+                "b": np.maximum(ids[x], ids[y]),
+                "allowed": np.maximum(allowed[x], allowed[y]),
+            }
+        )
+
+    return dealt.groupBy("share", "low", "high").applyInArrow(compare, "a long, b long, allowed int").distinct()
+
+
+def aligned_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs a, b whose texts (columns id and text) are at most `allowed` edits apart."""
+    # The ids are written first, so that their size is known before the texts would be shuffled to meet them.
+    needed = cut_lineage(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "needed")
+    symbols = cut_lineage(word_symbols(texts.join(needed, "id", "left_semi").dropDuplicates(["id"])), "symbols")
+    # A narrow band settles most near-copies; only the rest are aligned in the full band.
+    aligned = """case when levenshtein(a_symbols, b_symbols, allowed div 6) >= 0 then true
+                 else levenshtein(a_symbols, b_symbols, allowed) >= 0 end"""
+    # Aligning takes long for the size of the rows, so tasks are dealt by the number of pairs.
+    dealt = pairs.repartition(max(1, pairs.count() // 256), "a", "b")
+    return (
+        dealt.join(symbols.select(F.col("id").alias("a"), F.col("symbols").alias("a_symbols")), "a")
+        .join(symbols.select(F.col("id").alias("b"), F.col("symbols").alias("b_symbols")), "b")
+        .where(F.expr(aligned))
+        .select("a", "b")
+    )
+
+
 def near_copies(
     docs: DataFrame,
     key: str = "doc_id",
@@ -180,61 +310,31 @@ def near_copies(
     firsts = (
         described.where("words > 0").groupBy(*same_words).agg(F.min("id").alias("first"))
     )
-    texts = described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    # Sketches differ by number already.  The leader is the document of lowest
-    # rank; a rank is an id hashed one to one, and is turned back into it at the end.
-    places = texts.select("id", F.explode("sketches").alias("sketch"))
-    leaders = (
-        places.groupBy("sketch")
-        .agg(F.min(F.xxhash64("id")).alias("leader_rank"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    sizes = texts.select("id", "words")
-    leader_sizes = sizes.select(
-        F.xxhash64("id").alias("leader_rank"), F.col("id").alias("leader"), F.col("words").alias("leader_words")
-    )
-    longer = F.greatest("words", "leader_words")
-    met = cut_lineage(
-        places.join(leaders, "sketch")
-        .where(F.xxhash64("id") != F.col("leader_rank"))
-        .select("id", "leader_rank")
-        .distinct()
-        .join(sizes, "id")
-        .join(leader_sizes, "leader_rank")
-        .drop("leader_rank")
-        .withColumn("allowed", F.floor((1 - similarity) * longer + 1e-9).cast("int"))
-        .where(F.abs(F.col("words") - F.col("leader_words")) <= F.col("allowed")),
-        "met",
-    )
-    # Written first, so that its size is known before the texts would be shuffled to meet it.
-    needed = cut_lineage(met.select("id").union(met.select("leader")).distinct(), "needed")
-    symbols = cut_lineage(
-        word_symbols(
-            docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-            .join(needed, "id", "left_semi")
-            .dropDuplicates(["id"])
-        ),
-        "symbols",
-    )
-    leader_symbols = symbols.select(F.col("id").alias("leader"), F.col("symbols").alias("leader_symbols")).join(
-        met.select("leader").distinct(), "leader", "left_semi"
-    )
-    # A narrow band settles most near-copies; only the rest are aligned in the full band.
-    aligned = """case when levenshtein(symbols, leader_symbols, allowed div 6) >= 0 then true
-                 else levenshtein(symbols, leader_symbols, allowed) >= 0 end"""
-    links = (
-        met.join(symbols, "id")
-        .join(leader_symbols, "leader")
-        .where(F.expr(aligned))
-        .select("id", "leader")
+    different = cut_lineage(
+        described.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+        .dropDuplicates(["id"])
+        .select("id", "words", "tally", "sketches"),
+        "different",
     )
-    groups = connected_components(links, "id", "leader")
+    # Sketches differ by number already.
+    places = different.select("id", "words", F.explode("sketches").alias("sketch"))
+    meeting = places.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
+    shared = cut_lineage(places.join(meeting, "sketch"), "shared")
+    tallies = different.select("id", "tally")
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    compared = cut_lineage(led_pairs(shared, similarity), "pairs")
+    links = cut_lineage(aligned_pairs(texts, compared), "near")
+    for nearest in (True, False):
+        pairs = unjoined_pairs(shared, tallies, links, similarity, nearest)
+        pairs = cut_lineage(pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        compared = compared.union(pairs)
+        links = links.union(cut_lineage(aligned_pairs(texts, pairs), "near"))
+    groups = connected_components(links, "a", "b")
     first_of = firsts.join(groups, F.col("first") == F.col("node"), "left").select(
         *same_words, F.coalesce("component", "first").alias("component_id")
     )
     return (
-        described.drop("sketches")
+        described.drop("tally", "sketches")
         .join(first_of, same_words, "left")
         .select(F.col("id").alias(key), F.coalesce("component_id", "id").alias("component_id"))
         .withColumn("kept", F.col(key) == F.col("component_id"))

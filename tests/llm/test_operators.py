@@ -96,6 +96,24 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert sum(k != v for k, v in got.items()) == 3 and len(got) == len(texts)
 
 
+def test_many_edited_copies_of_one_text_are_one_group(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefg") for _ in range(6)) for _ in range(5000)]
+    first = sentence(rng, words, 200).split()
+    texts = [" ".join(first)]
+    for i in range(60):
+        at = rng.randrange(200)
+        own = [f"own{i}x{k}" for k in range(38)]
+        texts.append(" ".join(first[:at] + own + first[at:]))
+    # Each of these is near the one before it, but the last is far from the first.
+    chain = sentence(rng, words, 200).split()
+    for i in range(8):
+        chain[i * 25 : i * 25 + 25] = [f"step{i}x{k}" for k in range(25)]
+        texts.append(" ".join(chain))
+    got = [r.component_id for r in order_minhash.near_copies(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [0] * 61 + [61] * 8
+
+
 def test_licence_labels(spark):
     texts = [
         "Some text.\nReleased under the MIT License. All rights reserved.",
