@@ -1,6 +1,8 @@
 """Near-copies of documents by edit similarity, with Order MinHash.
 
-Each document's runs of five words are labelled with their occurrence number.
+Each document's runs of two words are labelled with their occurrence number.
+Longer runs would miss near-copies whose edits are scattered: if every fifth word
+is another, no run of five is left.
 A sketch takes the two labelled runs with the smallest hashes and keeps them in
 text order, so that texts meet in a sketch if they share runs in the same
 order.  Several sketches with different hashes are taken.  Documents that meet
@@ -18,7 +20,7 @@ alone need too many edits.
 Words are runs of digits, letters and non-ASCII characters, with A-Z folded.
 Defined results: documents with the same word sequence are copies whatever
 their case and punctuation; a text without words is a near-copy of nothing;
-repeated ids are one document; short texts also use runs of two words.
+repeated ids are one document; short texts also use single words.
 """
 
 from __future__ import annotations
@@ -41,8 +43,8 @@ from panelcast.llm.hashing import (
 )
 from panelcast.workspace import cut_lineage
 
-SHORT_WORDS = 60
-SHORT_RUN = 2
+SHORT_WORDS = 20
+SHORT_RUN = 1
 POSITION_BITS = np.uint64(24)
 TALLY = 128
 BLOCK_ROWS = 4096
@@ -296,8 +298,8 @@ def near_copies(
     key: str = "doc_id",
     text: str = "text",
     similarity: float = 0.8,
-    run: int = 5,
-    sketches: int = 24,
+    run: int = 2,
+    sketches: int = 32,
 ) -> DataFrame:
     """One row per document: `key`, component_id and kept.
 

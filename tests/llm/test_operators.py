@@ -114,6 +114,20 @@ def test_many_edited_copies_of_one_text_are_one_group(spark):
     assert got == [0] * 61 + [61] * 8
 
 
+@pytest.mark.parametrize("size", [10, 200])
+def test_copies_with_scattered_edits_are_found(spark, size):
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefg") for _ in range(6)) for _ in range(5000)]
+    texts = [sentence(rng, words, size) for _ in range(40)]
+    for i in range(40):
+        edited = texts[i].split()
+        for at in range(4, size, 5):
+            edited[at] = f"own{i}x{at}"
+        texts.append(" ".join(edited))
+    got = [r.component_id for r in order_minhash.near_copies(documents(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [*range(40)] * 2
+
+
 def test_licence_labels(spark):
     texts = [
         "Some text.\nReleased under the MIT License. All rights reserved.",
