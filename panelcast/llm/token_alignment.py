@@ -31,14 +31,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.hashing import pass_few_texts_at_once
+from panelcast.llm.hashing import pass_few_texts_at_once, row_ranges, text_buffer
 from panelcast.workspace import cut_lineage
 
 A_FILE = "byte_bpe_50k.json"
 B_FILE = "piece_bpe_32k.model"
 RANGE_CHARS = 1 << 16
 FAN_IN = 8
-KNOWN_PIECES = 400_000
+KNOWN_PIECES = 300_000
+BLOCK_BYTES = 4 << 20
+AT_ONCE_BYTES = 1 << 19
 
 # No token of either kind spans a place between other text and a space.
 PIECE = re.compile(r"\s*\S*(?:[^\S ]\s*\S*)*")
@@ -314,7 +316,7 @@ def block_rows(keys, n, n_groups, groups, owner: np.ndarray, pairs: np.ndarray,
     first = [None] * (len(keys) - 1)
     return pa.RecordBatch.from_arrays(
         [
-            keys, *(pa.array(x, pa.int64()) for x in n), pa.array(n_groups, pa.int64()),
+            keys, *(pa.array(np.asarray(x)) for x in n), pa.array(np.asarray(n_groups)),
             pa.array(np.diff(bounds)), groups, pa.array(np.full(len(keys), block)), pa.array(links, pa.binary()),
             pa.array([distinct, *first], pa.list_(pa.int64())), pa.array([documents, *first], pa.list_(pa.int32())),
         ],
@@ -322,36 +324,53 @@ def block_rows(keys, n, n_groups, groups, owner: np.ndarray, pairs: np.ndarray,
     )
 
 
+def align_texts(vocabularies: Vocabularies, texts: list[str]) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """n_a, n_b, n_groups and groups of each text; the text and the id pair of each link."""
+    (a, b), numbers, exact = vocabularies.encode(texts)
+    a, b = (x[np.repeat(exact, k)] for x, k in zip((a, b), numbers))
+    numbers = [np.where(exact, k, 0) for k in numbers]
+    a_bound, b_bound = (np.concatenate(([0], np.cumsum(k))) for k in numbers)
+    full = numbers[0] > 0
+    ends = [np.cumsum(size[x]) for size, x in zip(vocabularies.sizes, (a, b))]
+    common = np.intersect1d(*ends, assume_unique=True)
+    last_group = np.searchsorted(common, ends[0][a_bound[1:][full] - 1])
+    last = np.zeros(len(common), bool)
+    last[last_group] = True
+    _, (x, y), written = vocabularies.groups(a, b, last)
+    n_groups = np.zeros(len(texts), np.int64)
+    n_groups[full] = np.diff(last_group, prepend=-1)
+    _, offsets, data = written.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[: len(written) + 1][a_bound + b_bound]
+    groups = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), data])
+    described = pa.RecordBatch.from_arrays(
+        [*map(pa.array, numbers), pa.array(n_groups), groups.cast(pa.string())], ["n_a", "n_b", "n_groups", "groups"]
+    )
+    return described, np.repeat(np.arange(len(texts)), numbers[0])[x], a[x] * len(vocabularies.b_bytes) + b[y]
+
+
 def aligned_short(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        vocabularies, task = Vocabularies(tokenizers), TaskContext.get().partitionId() << 32
-        for turn, batch in enumerate(batches):
-            if not batch.num_rows:
-                continue
-            texts = [" " + x if x else "" for x in batch.column("text").to_pylist()]
-            (a, b), numbers, exact = vocabularies.encode(texts)
-            a, b = (x[np.repeat(exact, k)] for x, k in zip((a, b), numbers))
-            numbers = [np.where(exact, k, 0) for k in numbers]
-            a_bound, b_bound = (np.concatenate(([0], np.cumsum(k))) for k in numbers)
-            full = numbers[0] > 0
-            rows = np.repeat(np.arange(len(texts)), numbers[0])
-            ends = [np.cumsum(size[x]) for size, x in zip(vocabularies.sizes, (a, b))]
-            common = np.intersect1d(*ends, assume_unique=True)
-            last_group = np.searchsorted(common, ends[0][a_bound[1:][full] - 1])
-            last = np.zeros(len(common), bool)
-            last[last_group] = True
-            _, (x, y), written = vocabularies.groups(a, b, last)
-            n_groups = np.zeros(len(texts), np.int64)
-            n_groups[full] = np.diff(last_group, prepend=-1)
-            _, offsets, data = written.buffers()
-            offsets = np.frombuffer(offsets, np.int64)[: len(written) + 1][a_bound + b_bound]
-            groups = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(offsets), data])
-            pairs = a[x] * len(vocabularies.b_bytes) + b[y]
-            yield block_rows(
-                batch.column("key"), numbers, n_groups, groups.cast(pa.string()), rows[x], pairs, task + turn
-            )
+        vocabularies, block = Vocabularies(tokenizers), TaskContext.get().partitionId() << 32
+        for batch in batches:
+            _, bounds = text_buffer(batch.column("text"))
+            for start, stop in row_ranges(bounds, BLOCK_BYTES):
+                described, owners, pairs = [], [], []
+                # Tokens take far more memory than their text, so few texts are compared at once.
+                for low, high in row_ranges(bounds[start : stop + 1], AT_ONCE_BYTES):
+                    values = batch.column("text").slice(start + low, high - low).to_pylist()
+                    found, owner, linked = align_texts(vocabularies, [" " + x if x else "" for x in values])
+                    described.append(found)
+                    owners.append(owner + low)
+                    pairs.append(linked)
+                found = pa.Table.from_batches(described).combine_chunks()
+                yield block_rows(
+                    batch.column("key").slice(start, stop - start),
+                    [found["n_a"], found["n_b"]], found["n_groups"], found["groups"].combine_chunks(),
+                    np.concatenate(owners), np.concatenate(pairs), block,
+                )
+                block += 1
 
     return docs.mapInArrow(align, f"{DOCUMENT}, {BLOCK}")
 
