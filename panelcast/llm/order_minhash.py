@@ -46,7 +46,8 @@ from panelcast.workspace import cut_lineage
 SHORT_WORDS = 20
 SHORT_RUN = 1
 POSITION_BITS = np.uint64(24)
-TALLY = 128
+TALLY_LEVELS = (5, 13)
+PAIRS_AT_ONCE = 4096
 BLOCK_ROWS = 4096
 
 
@@ -112,11 +113,58 @@ def order_sketches(runs: np.ndarray, bounds: np.ndarray, sketches: int) -> np.nd
 
 
 def word_tallies(words: np.ndarray, rows: np.ndarray, texts: int) -> pa.Array:
-    """How many words of each text fall in each of `TALLY` bins, one byte a bin, at most 255."""
-    bins = rows * TALLY + (words % np.uint64(TALLY)).astype(np.int64)
-    counts = np.minimum(np.bincount(bins, minlength=texts * TALLY), 255).astype(np.uint8)
-    ends = np.arange(texts + 1, dtype=np.int32) * np.int32(TALLY)
-    return pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer(ends), pa.py_buffer(counts)])
+    """How many words of each text fall in each of its bins, one byte a bin, at most 255.
+
+    The number of bins is a power of two that grows with the text, so that a bin
+    holds two to four words, and the words of two long texts differ in their
+    tallies as clearly as those of short ones.
+    """
+    size = np.maximum(np.bincount(rows, minlength=texts), 1)
+    bins = np.left_shift(1, np.clip(np.log2(size).astype(np.int64) - 1, *TALLY_LEVELS))
+    ends = np.concatenate(([0], np.cumsum(bins)))
+    place = ends[:-1][rows] + (words % bins[rows].astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(place, minlength=ends[-1]), 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), texts, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(counts)])
+
+
+class Tallies:
+    """Tallies of many texts, of which any two can be compared.
+
+    Bins are the words' hashes modulo their number, so the halves of a longer
+    tally add up to the tally with half the bins.
+    """
+
+    def __init__(self, tallies: pa.ChunkedArray | pa.Array):
+        whole = [np.frombuffer(x, np.uint8) for x in tallies.to_pylist()]
+        self.level = np.array([len(x).bit_length() - 1 for x in whole], np.int64)
+        self.rows: dict[int, np.ndarray] = {}
+        self.place: dict[int, np.ndarray] = {}
+        for level in np.unique(self.level):
+            here = np.flatnonzero((self.level == level) | (self.level == level + 1))
+            self.place[level] = np.zeros(len(whole), np.int64)
+            self.place[level][here] = np.arange(len(here))
+            self.rows[level] = np.stack([
+                whole[i] if len(whole[i]) == 1 << level
+                else np.minimum(whole[i].reshape(2, -1).sum(0, dtype=np.int64), 255).astype(np.uint8)
+                for i in here
+            ])
+
+    def least_edits(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Edits that texts x[i] and y[i] need at least, whatever the order of their words.
+
+        Zero where one text has over twice the bins of the other.
+        """
+        out = np.zeros(len(x), np.int64)
+        level = np.minimum(self.level[x], self.level[y])
+        near = np.abs(self.level[x] - self.level[y]) <= 1
+        for one in np.unique(level[near]):
+            pairs = np.flatnonzero(near & (level == one))
+            for at in range(0, len(pairs), PAIRS_AT_ONCE):
+                some = pairs[at : at + PAIRS_AT_ONCE]
+                a, b = (self.rows[one][self.place[one][side[some]]] for side in (x, y))
+                fewer = np.minimum(a.sum(1, dtype=np.int64), b.sum(1, dtype=np.int64))
+                out[some] = np.maximum(a, b).sum(1, dtype=np.int64) - fewer
+        return out
 
 
 def text_sketches(docs: DataFrame, key: str, text: str, run: int, sketches: int) -> DataFrame:
@@ -199,6 +247,25 @@ def led_pairs(shared: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def with_similar_words(pairs: DataFrame, tallies: DataFrame) -> DataFrame:
+    """The pairs whose tallies don't rule out that `allowed` edits suffice."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            both = Tallies(pa.concat_arrays([batch.column("a_tally"), batch.column("b_tally")]))
+            here = np.arange(batch.num_rows)
+            edits = both.least_edits(here, here + batch.num_rows)
+            close = edits <= batch.column("allowed").to_numpy()
+            yield batch.filter(pa.array(close)).select(["a", "b", "allowed"])
+
+    return (
+        pairs.join(tallies.select(F.col("id").alias("a"), F.col("tally").alias("a_tally")), "a")
+        .join(tallies.select(F.col("id").alias("b"), F.col("tally").alias("b_tally")), "b")
+        .select("a", "b", "allowed", "a_tally", "b_tally")
+        .mapInArrow(compare, "a long, b long, allowed int")
+    )
+
+
 def unjoined_pairs(
     shared: DataFrame, tallies: DataFrame, links: DataFrame, similarity: float, nearest: bool
 ) -> DataFrame:
@@ -235,8 +302,7 @@ def unjoined_pairs(
             group.column(c).to_numpy() for c in ("id", "sketch", "words", "component", "part")
         )
         split = group.column("low")[0].as_py() != group.column("high")[0].as_py()
-        tally = np.frombuffer(b"".join(group.column("tally").to_pylist()), np.uint8).reshape(-1, TALLY)
-        total = tally.sum(1, dtype=np.int64)
+        tallies = Tallies(group.column("tally"))
         allowed = np.floor((1 - similarity) * words + 1e-9).astype(np.int32)
         fewest, partner = np.full(len(ids), np.iinfo(np.int64).max), np.full(len(ids), -1)
         found = [np.zeros((2, 0), np.int64)]
@@ -251,7 +317,7 @@ def unjoined_pairs(
                 apart &= part[one] != part[one + step]
             x = one[apart]
             y = x + step
-            edits = np.maximum(tally[x], tally[y]).sum(1, dtype=np.int64) - np.minimum(total[x], total[y])
+            edits = tallies.least_edits(x, y)
             close = edits <= allowed[y]
             x, y, edits = x[close], y[close], edits[close]
             if not nearest:
@@ -324,7 +390,7 @@ def near_copies(
     shared = cut_lineage(places.join(meeting, "sketch"), "shared")
     tallies = different.select("id", "tally")
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    compared = cut_lineage(led_pairs(shared, similarity), "pairs")
+    compared = cut_lineage(with_similar_words(led_pairs(shared, similarity), tallies), "pairs")
     links = cut_lineage(aligned_pairs(texts, compared), "near")
     for nearest in (True, False):
         pairs = unjoined_pairs(shared, tallies, links, similarity, nearest)
