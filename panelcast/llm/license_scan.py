@@ -1,7 +1,8 @@
 """Finds licence notices in whole texts with an exact set-similarity join.
 
-A text is cut into overlapping blocks of words.  A notice is found in a block
-that holds at least a stated share of the notice's different words (the
+A text is cut into overlapping blocks of words, for each notice at least twice as
+long as the notice, so that one block holds it wherever it stands.  A notice is found
+in a block that holds at least a stated share of the notice's different words (the
 containment threshold), in any order.  Three filters spare nearly all blocks
 the comparison and lose none that qualifies:
 
@@ -13,7 +14,7 @@ the comparison and lose none that qualifies:
 Besides, three fixed phrases are looked for word by word.  Everything is made
 of Spark's built-in functions.
 
-Words are runs of digits, letters and non-ASCII characters, in lower case.
+Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case.
 Defined results: a null text has no words and no labels; without any finding
 labels are empty text, first_word and last_word null, and score 0.
 """
@@ -21,6 +22,7 @@ labels are empty text, first_word and last_word null, and score 0.
 from __future__ import annotations
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,11 +55,17 @@ NOTICES = {
     "mpl-2.0": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
 }
 CONTAINMENT = 0.9
-BLOCK_WORDS = 64
+SHORTEST_STEP = 32
 
 
 def words_of(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(0))
+    lower = F.translate(F.coalesce(F.col(text), F.lit("")), ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lower, F.lit(WORD), F.lit(0))
+
+
+def block_step(notice: str) -> int:
+    """Blocks start every so many words, at least as many as the notice has, and are twice as long."""
+    return max(SHORTEST_STEP, 1 << (len(notice.split()) - 1).bit_length())
 
 
 def word_ranks(docs: DataFrame, text: str, vocabulary: list[str]) -> dict[str, int]:
@@ -85,18 +93,19 @@ def scan(
     notice reaches the threshold.
     """
     spark = docs.sparkSession
-    templates = [(label, set(notice.split())) for label, wordings in notices.items() for notice in wordings]
-    vocabulary = sorted(set().union(*(words for _, words in templates)))
+    templates = [
+        (label, set(notice.split()), block_step(notice)) for label, wordings in notices.items() for notice in wordings
+    ]
+    vocabulary = sorted(set().union(*(words for _, words, _ in templates)))
     rank = word_ranks(docs, text, vocabulary)
     prefixes = []
-    for number, (label, words) in enumerate(templates):
+    for number, (label, words, step) in enumerate(templates):
         ordered = sorted(rank[w] for w in words)
         needed = math.ceil(containment * len(ordered) - 1e-9)
         for place, word in enumerate(ordered[: len(ordered) - needed + 1]):
-            prefixes.append((word, number, label, ordered, needed, place))
+            prefixes.append((word, number, label, ordered, needed, place, step))
     rare = sorted(w for w in vocabulary if any(rank[w] == p[0] for p in prefixes))
 
-    step = BLOCK_WORDS // 2
     telling = [*rare, *(p.split()[0] for p in PHRASES)]
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
 
@@ -106,15 +115,21 @@ def scan(
     def stands_at(phrase: str):
         return lambda i: _all([word_at(i + n) == word for n, word in enumerate(phrase.split())])
 
-    def block(start: Column) -> Column:
-        words = F.array_intersect(F.slice("all_words", start + 1, BLOCK_WORDS), F.lit(vocabulary))
-        return F.struct(start.alias("start"), F.array_sort(F.transform(words, lambda w: ranks[w])).alias("ranks"))
+    def blocks(step: int) -> Column:
+        """The blocks that hold a telling word."""
+
+        def block(start: Column) -> Column:
+            words = F.array_intersect(F.slice("all_words", start + 1, 2 * step), F.lit(vocabulary))
+            in_order = F.array_sort(F.transform(words, lambda w: ranks[w]))
+            return F.struct(start.alias("start"), F.lit(step).alias("step"), in_order.alias("ranks"))
+
+        near = F.transform("telling", lambda i: F.floor(i / step).cast("int") * step)
+        before = F.filter(F.transform(near, lambda s: s - step), lambda s: s >= 0)
+        return F.transform(F.array_distinct(F.concat(near, before)), block)
 
     indices = F.when(F.size("all_words") > 0, F.sequence(F.lit(0), F.size("all_words") - 1)).otherwise(
         F.array().cast("array<int>")
     )
-    near = F.transform("telling", lambda i: F.floor(i / step).cast("int") * step)
-    starts = F.array_distinct(F.concat(near, F.filter(F.transform(near, lambda s: s - step), lambda s: s >= 0)))
     described = cut_lineage(
         docs.select(F.col(key).alias("id"), words_of(text).alias("all_words"))
         .withColumn("telling", F.filter(indices, lambda i: word_at(i).isin(telling)))
@@ -123,20 +138,20 @@ def scan(
             "id",
             F.size("all_words").cast("long").alias("words"),
             F.struct(*[F.filter("telling", stands_at(p)).alias(label) for p, label in PHRASES.items()]).alias("places"),
-            F.transform(starts, block).alias("blocks"),
+            F.concat(*map(blocks, sorted({step for *_, step in templates}))).alias("blocks"),
         ),
         "blocks",
     )
 
-    schema = "word int, template int, label string, ordered array<int>, needed int, place int"
+    schema = "word int, template int, label string, ordered array<int>, needed int, place int, step int"
     prefix = F.broadcast(spark.createDataFrame(prefixes, schema))  # as many rows as the notices have words
     block_words = described.select("row", F.explode("blocks").alias("block")).select(
-        "row", "block", F.posexplode("block.ranks").alias("at", "word")
+        "row", "block", "block.step", F.posexplode("block.ranks").alias("at", "word")
     )
     shared = F.size(F.array_intersect("block.ranks", "ordered"))
     follow = 1 + F.least(F.size("ordered") - F.col("place") - 1, F.size("block.ranks") - F.col("at") - 1)
     found = (
-        block_words.join(prefix, "word")
+        block_words.join(prefix, ["word", "step"])
         .where(F.size("block.ranks") >= F.col("needed"))
         .where(follow + F.least("place", "at") >= F.col("needed"))
         .where(shared >= F.col("needed"))

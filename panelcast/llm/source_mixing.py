@@ -68,15 +68,20 @@ def leaf_budgets(
     sizes: DataFrame, levels: Sequence[str], weights: dict[str, dict[str, float]], total: float, epochs: int
 ) -> DataFrame:
     """Columns of `levels`, tokens and budget, one row per leaf of `sizes` that has a budget."""
+
+    def weight(level: str) -> Column:
+        stated = [F.lit(x) for value, w in weights.get(level, {}).items() for x in (value, float(w))]
+        return F.coalesce(F.create_map(*stated)[F.col(level)], F.lit(1.0)) if stated else F.lit(1.0)
+
+    # Text under a weight of 0 at any level is no capacity of the branches above it.
+    usable = F.when(F.least(F.lit(1.0), *map(weight, levels)) > 0, F.col("tokens")).otherwise(0)
     budgets = None
     for depth, level in enumerate(levels):
         path, parents = list(levels[: depth + 1]), list(levels[:depth])
-        stated = [F.lit(x) for value, w in weights.get(level, {}).items() for x in (value, float(w))]
-        weight = F.coalesce(F.create_map(*stated)[F.col(level)], F.lit(1.0)) if stated else F.lit(1.0)
         nodes = sizes.groupBy(*path).agg(
-            F.sum("tokens").alias("tokens"), (F.sum("tokens") * float(epochs)).alias("capacity")
+            F.sum("tokens").alias("tokens"), (F.sum(usable) * float(epochs)).alias("capacity")
         )
-        nodes = nodes.withColumns({"weight": weight, "node": F.col(level)})
+        nodes = nodes.withColumns({"weight": weight(level), "node": F.col(level)})
         nodes = (
             nodes.withColumn("parent_budget", F.lit(float(total)))
             if budgets is None
@@ -138,14 +143,15 @@ def mix(
         .groupBy(*marks)
         .agg(F.min("place").alias("cut"))
     )
-    plan = cut_lineage(leaves.join(cuts, marks, "left"), "cuts")
-    taken = F.expr("filter(sequence(0L, whole), e -> e < whole or __place < cut)")
+    plan = leaves.join(cuts, marks, "left").select(*marks, F.col("whole").alias("__whole"), F.col("cut").alias("__cut"))
+    plan = cut_lineage(plan, "cuts")
+    taken = F.expr("filter(sequence(0L, __whole), e -> e < __whole or __place < __cut)")
     return (
         docs.withColumns(branch)
         .join(plan, marks)
-        .withColumn("__place", draw_order(key, seed, F.col("whole")))
+        .withColumn("__place", draw_order(key, seed, F.col("__whole")))
         .withColumn("epoch", F.explode(taken))
-        .select(*[docs[c] for c in docs.columns if c != "epoch"], F.col("epoch").cast("int"))
+        .select(*[F.col(c) for c in docs.columns if c != "epoch"], F.col("epoch").cast("int"))
     )
 
 

@@ -143,6 +143,15 @@ def test_licence_labels(spark):
     assert got[4].words == 0 and len(got) == len(texts)
 
 
+def test_long_notices_are_found_at_any_place(spark):
+    notice = " ".join(f"term{i}" for i in range(90))
+    filler = [f"word{i}" for i in range(400)]
+    texts = [" ".join([*filler[:at], notice, *filler[at:]]) for at in range(0, 400, 25)] + [notice[: len(notice) // 2]]
+    got = license_scan.scan(documents(spark, texts), notices={"long": [notice], "short": ["term1 term2 word9"]})
+    labels = [{f.label for f in r.found} for r in got.orderBy("doc_id").collect()]
+    assert all("long" in found for found in labels[:-1]) and "long" not in labels[-1]
+
+
 def test_backoff_scores_equal_a_plain_model_that_sums_to_one(spark):
     rng = random.Random(4)
     texts = [sentence(rng, "a b c d e f g h".split(), rng.randint(0, 30)) for _ in range(90)]
@@ -230,6 +239,14 @@ def test_mixture_meets_weights_and_passes_shortages_to_siblings(spark):
     assert n[("a", "s2")] == 20 and n[("a", "s1")] == 130 and n[("b", "s1")] == 150
 
 
+def test_text_under_a_weight_of_zero_is_no_capacity(spark):
+    sources = [("a", "closed")] * 400 + [("a", "open")] * 100 + [("b", "open")] * 500
+    rows = [(i, "one two", lang, src, 1, 2) for i, (lang, src) in enumerate(sources)]
+    docs = spark.createDataFrame(rows, DOCS.replace("extra int", "whole int, cut int"))
+    taken = source_mixing.mix(docs, ["lang", "source"], {"source": {"closed": 0.0}}, share=0.5, epochs=1)
+    assert {tuple(r) for r in taken.groupBy("lang", "source").count().collect()} == {("a", "open", 100), ("b", "open", 400)}
+
+
 def test_empty_tables(spark, ranks):
     docs = documents(spark, []).select("doc_id", "text", "lang", "source")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
