@@ -34,24 +34,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Drops texts whose toxicity, learned from the table `labels`, reaches MAX_TOXICITY.
+
+    Null and empty texts are scored like texts without any known word.
+    """
     model = toxicity.fit(docs, spark.read.parquet(f"{root}/labels.parquet"))
     scored = toxicity.score(docs, model, to="toxicity")
     return scored.where(F.col("toxicity") < MAX_TOXICITY).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    groups = order_minhash.near_copies(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keeps one document of each group of near-copies, and one of equal rows.
+
+    Rows are told apart by id and text, so rows without an id count too.
+    """
+    keyed = docs.withColumn("__row", F.xxhash64("doc_id", "text"))
+    groups = order_minhash.near_copies(keyed, key="__row")
+    kept = cut_lineage(groups.where("kept").groupBy("__row").agg(F.count("*").alias("n")), "kept")
+    single = keyed.join(kept.where("n = 1"), "__row", "left_semi")
+    repeated = keyed.join(kept.where("n > 1"), "__row", "left_semi").dropDuplicates(["__row"])
+    return single.unionByName(repeated).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Takes nine tenths of all tokens, every document at most once."""
+    """Takes as many tokens as there are, by target weights; scarce texts come up to four times."""
     taken = source_mixing.mix(
-        source_mixing.with_domain(docs),
-        ["domain", "lang", "source"],
-        {"lang": source_mixing.LANGUAGE_WEIGHTS},
-        share=0.9,
-        epochs=1,
+        source_mixing.with_domain(docs), ["domain", "lang", "source"], {"lang": source_mixing.LANGUAGE_WEIGHTS}
     )
     return taken.select(*docs.columns)
 
