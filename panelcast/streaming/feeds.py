@@ -66,27 +66,36 @@ def _run(query_writer, checkpoint: str, timeout: float | None = None) -> None:
 def stream_release_dedup(
     spark: SparkSession, folder: str, out: str, checkpoint: str, pattern: str = "value_releases*.parquet"
 ) -> DataFrame:
+    """Each posting once, as it first arrived, in whatever order the files land.
+
+    A copy is passed on only if it arrived earlier than every copy passed on
+    before; readers take the earliest.
+    """
     feed = landed_files(spark, folder, pattern, RELEASES_SCHEMA)
     append = batch_writer(out)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         earlier = read_changes(batch.sparkSession, out, RELEASES_SCHEMA).where(F.col("batch_id") < batch_id)
         # Only ids that come again are taken from the written table, however long it grows.
-        repeated = earlier.select("posting_id").join(batch.select("posting_id"), "posting_id", "left_semi")
-        append(dedup_postings(batch).join(repeated, "posting_id", "left_anti"), batch_id)
+        repeated = earlier.select("posting_id", F.col("received_at").alias("known_at")).join(
+            batch.select("posting_id"), "posting_id", "left_semi"
+        )
+        firsts = dedup_postings(batch).alias("new")
+        known = (F.col("new.posting_id") == F.col("old.posting_id")) & (F.col("known_at") <= F.col("received_at"))
+        append(firsts.join(repeated.alias("old"), known, "left_anti"), batch_id)
 
     _run(feed.writeStream.foreachBatch(write), checkpoint)
-    return read_changes(spark, out, RELEASES_SCHEMA).select(*RELEASES_SCHEMA.fieldNames())
+    return dedup_postings(read_changes(spark, out, RELEASES_SCHEMA).select(*RELEASES_SCHEMA.fieldNames()))
 
 
 # -- counts per state and day -------------------------------------------------
 
-COUNTS_SCHEMA = T.StructType(
+COUNTED_SCHEMA = T.StructType(
     [
+        T.StructField("posting_id", T.LongType()),
         T.StructField("state", T.StringType()),
         T.StructField("day", T.DateType()),
-        T.StructField("postings", T.LongType()),
-        T.StructField("series", T.LongType()),
+        T.StructField("series_id", T.StringType()),
     ]
 )
 
@@ -101,10 +110,9 @@ def stream_release_counts_by_state(
 ) -> DataFrame:
     """Postings and distinct series per (state, UTC publication day).
 
-    A posting counts when it arrives within `allowed` of publication.  Every
-    earlier row of the feed arrived no later than a counted row, so with
-    publication before arrival no counted row can fall behind a watermark of
-    `allowed` + 1 day on publication time.
+    A posting counts when a copy arrives within `allowed` of publication.  That
+    is decided by the row alone, so files may land in any order.  The table
+    holds each counted posting once; the counts are taken from it on reading.
     """
     feed = landed_files(spark, folder, pattern, RELEASES_SCHEMA)
     limit = int(allowed.total_seconds() * 1_000_000)
@@ -112,31 +120,21 @@ def stream_release_counts_by_state(
         F.unix_micros("received_at") - F.unix_micros("published_at") <= F.lit(limit)
     ).select(
         "posting_id",
-        "published_at",
         F.upper(F.trim("state")).alias("state"),
+        utc_date("published_at").alias("day"),
         series_key("zip").alias("series_id"),
     )
-    delay = f"{int(allowed.total_seconds() // 86400) + 1} days"
-    # The window takes the watermark over, so that the state of past days is dropped.
-    postings = (
-        on_time.withWatermark("published_at", delay)
-        .dropDuplicatesWithinWatermark(["posting_id"])
-        .select("state", "series_id", F.window("published_at", "1 day").alias("w"))
-    )
-    each = postings.select("state", "w", F.lit(1).alias("p"), F.lit(0).alias("s"))
-    firsts = postings.dropDuplicates(["state", "w", "series_id"]).select(
-        "state", "w", F.lit(0).alias("p"), F.lit(1).alias("s")
-    )
-    counts = each.unionByName(firsts).groupBy("state", "w").agg(
-        F.sum("p").alias("postings"), F.sum("s").alias("series")
-    ).select(
-        "state",
-        utc_date(F.col("w.start")).alias("day"),
-        F.col("postings").cast("bigint"),
-        F.col("series").cast("bigint"),
+    append = batch_writer(table)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_changes(batch.sparkSession, table, COUNTED_SCHEMA).where(F.col("batch_id") < batch_id)
+        repeated = earlier.select("posting_id").join(batch.select("posting_id"), "posting_id", "left_semi")
+        append(batch.dropDuplicates(["posting_id"]).join(repeated, "posting_id", "left_anti"), batch_id)
+
+    _run(on_time.writeStream.foreachBatch(write), checkpoint)
+    return read_changes(spark, table, COUNTED_SCHEMA).groupBy("state", "day").agg(
+        F.count("*").alias("postings"), F.count_distinct("series_id").alias("series")
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(batch_writer(table)), checkpoint)
-    return read_latest(spark, table, ["state", "day"], COUNTS_SCHEMA)
 
 
 # -- new regions ----------------------------------------------------------------
@@ -151,15 +149,13 @@ NEW_REGION_SCHEMA = T.StructType(
 
 
 def _first_valid(key, batches, state):
-    """Alerts a new series once, at its earliest valid posting."""
-    frames = list(batches)
-    if state.exists:
+    """Alerts a new series at its earliest valid posting, and again if an earlier one turns up."""
+    first = pd.concat(list(batches)).sort_values(["received_at", "posting_id"], kind="stable").head(1)
+    place = (int(first["received_at"].iloc[0].value), int(first["posting_id"].iloc[0]))
+    if state.exists and state.get <= place:
         return
-    pdf = pd.concat(frames).sort_values(["received_at", "posting_id"], kind="stable").head(1)
-    state.update((True,))
-    yield pdf[["series_id", "received_at", "posting_id"]].rename(
-        columns={"received_at": "first_received"}
-    )
+    state.update(place)
+    yield first[["series_id", "received_at", "posting_id"]].rename(columns={"received_at": "first_received"})
 
 
 def stream_new_regions(
@@ -175,10 +171,12 @@ def stream_new_regions(
     alerts = unseen.select("series_id", "received_at", "posting_id").groupBy(
         "series_id"
     ).applyInPandasWithState(
-        _first_valid, NEW_REGION_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
+        _first_valid, NEW_REGION_SCHEMA, "received long, posting long", "append", GroupStateTimeout.NoTimeout
     )
     _run(alerts.writeStream.format("parquet").option("path", out).outputMode("append"), checkpoint)
-    return spark.read.schema(NEW_REGION_SCHEMA).parquet(out)
+    alert = F.struct("first_received", "posting_id")
+    earliest = spark.read.schema(NEW_REGION_SCHEMA).parquet(out).groupBy("series_id").agg(F.min(alert).alias("first"))
+    return earliest.select("series_id", "first.*")
 
 
 # -- upsert of newest values ----------------------------------------------------

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -74,3 +75,20 @@ def test_dedup_and_upsert_survive_restart(spark, small_root):
     }
     got = {(r["series_id"], r["period"]): r["posting_id"] for r in upsert.collect()}
     assert got == want
+
+
+def test_results_do_not_depend_on_how_the_feed_is_split_into_files(spark, small_root):
+    source = pq.read_table(os.path.join(small_root, "value_releases.parquet"))
+    shuffled = source.take(np.random.default_rng(3).permutation(source.num_rows))
+    results = []
+    for table, parts in ((source, 1), (shuffled, 5)):
+        root = tempfile.mkdtemp(prefix="feed-")
+        os.symlink(os.path.join(small_root, "home_values_wide.parquet"), os.path.join(root, "home_values_wide.parquet"))
+        os.mkdir(os.path.join(root, "value_releases.parquet"))
+        size = -(-table.num_rows // parts)
+        for i in range(parts):
+            pq.write_table(table.slice(i * size, size), os.path.join(root, "value_releases.parquet", f"part-{i}.parquet"))
+        streams = (jobs.stream_release_dedup, jobs.stream_release_counts_by_state, jobs.stream_new_regions)
+        found = [stream(spark, root) for stream in streams]
+        results.append([sorted(map(str, df.select(sorted(df.columns)).collect())) for df in found])
+    assert results[0] == results[1] and all(results[0])
