@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from panelcast.models import baselines
 from panelcast.models.boosted import BoostedForecaster
 from panelcast.models.linear import LinearForecaster, fit_coefficients
+from panelcast.models.search import search
 from panelcast.models.selection import best_methods, chosen_forecasts
 from panelcast.models.trend import local_trend
 from panelcast.models.windows import training_examples
@@ -256,20 +257,13 @@ SEARCH_RANGES = {
 INTEGER_SETTINGS = ("maxIter", "maxDepth")
 
 
-def draw_candidates(trials: int, seed: int, ranges: dict) -> list[dict]:
-    """`trials` settings drawn uniformly within the ranges, reproducibly."""
-    import random
-
-    rng = random.Random(seed)
-    out = []
-    for _ in range(trials):
-        cand = {}
-        for name, (lo, hi) in ranges.items():
-            cand[name] = rng.randint(int(lo), int(hi)) if name in INTEGER_SETTINGS else round(
-                rng.uniform(float(lo), float(hi)), 6
-            )
-        out.append(cand)
-    return out
+def _median_error(cells: DataFrame) -> tuple[int, float | None]:
+    """Number of forecast cells with a target, and the RMSE of their median forecasts."""
+    r = cells.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg((F.col("q50") - F.col("target")) ** 2)).alias("rmse"),
+    ).first()
+    return int(r["n"]), r["rmse"]
 
 
 def tune_forecaster(
@@ -278,36 +272,28 @@ def tune_forecaster(
     trials: int = 1,
     seed: int = 7,
     ranges: dict | None = None,
+    parallel: int = 1,
 ) -> DataFrame:
-    """Trials fitted on targets up to the inner cutoff and scored on the
+    """Bayesian search of the boosted forecaster's settings, `parallel` trials at a time.
+
+    Trials are fitted on targets up to the inner cutoff and scored on the
     three years after it; the best setting is refitted at the cutoff and
-    saved with the trials table."""
+    saved with the trials table.
+    """
     panel = reusable_panel(spark, root).where(F.col("period") <= F.lit(CUTOFF))
-    candidates = draw_candidates(trials, seed, ranges or SEARCH_RANGES)
-    rows = []
-    for trial_id, params in enumerate(candidates, start=1):
-        model = BoostedForecaster.fit(panel, INNER_CUTOFF, CONTEXT, HORIZON, params, seed=seed)
-        cells = _forecast_cells(panel, model, INNER_CUTOFF, HORIZON)
-        r = cells.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sqrt(F.avg((F.col("q50") - F.col("target")) ** 2)).alias("rmse"),
-        ).first()
-        rows.append((trial_id, {k: str(v) for k, v in params.items()}, int(r["n"]), r["rmse"]))
-    best = min(rows, key=lambda t: (float("inf") if t[3] is None else t[3], t[0]))
-    schema = T.StructType(
-        [
-            T.StructField("trial_id", T.IntegerType()),
-            T.StructField("params", T.MapType(T.StringType(), T.StringType())),
-            T.StructField("n_scored", T.LongType()),
-            T.StructField("rmse", T.DoubleType()),
-            T.StructField("is_best", T.BooleanType()),
-        ]
-    )
-    table = spark.createDataFrame([(*t, t[0] == best[0]) for t in rows], schema)
+
+    def trial(settings: dict) -> tuple[int, float | None]:
+        model = BoostedForecaster.fit(panel, INNER_CUTOFF, CONTEXT, HORIZON, settings, seed=seed)
+        return _median_error(_forecast_cells(panel, model, INNER_CUTOFF, HORIZON))
+
+    done = search(trial, ranges or SEARCH_RANGES, trials, seed, INTEGER_SETTINGS, parallel, spark)
+    best = min(done, key=lambda t: t.rank)
     out = run_dir(spark, "tune_forecaster")
-    table.write.mode("errorifexists").parquet(f"{out}/trials")
-    chosen = candidates[best[0] - 1]
-    final = BoostedForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON, chosen, seed=seed)
+    spark.createDataFrame(
+        [(t.trial_id, {k: str(v) for k, v in t.settings.items()}, t.n, t.error, t is best) for t in done],
+        "trial_id int, params map<string,string>, n_scored long, rmse double, is_best boolean",
+    ).write.mode("errorifexists").parquet(f"{out}/trials")
+    final = BoostedForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON, best.settings, seed=seed)
     final.save(spark, f"{out}/model")
     return spark.read.parquet(f"{out}/trials")
 
@@ -400,18 +386,16 @@ RECURRENT_RANGES = {
 
 
 def train_recurrent_forecaster(
-    spark: SparkSession, root: str, trials: int = 1, seed: int = 7, ranges: dict | None = None
+    spark: SparkSession, root: str, trials: int = 1, seed: int = 7, ranges: dict | None = None, parallel: int = 1
 ) -> DataFrame:
     """Tunes and trains the recurrent negative-binomial forecaster; returns its
     sampled 0.1 / 0.5 / 0.9 quantiles for 36 months after the cutoff.
 
     Each trial trains on targets up to one year before the cutoff and is
     scored by RMSE of its sampled medians over the last training year; the
-    best setting is retrained up to the cutoff.  The trials table and the
-    final parameters are written beside each other.
+    best setting of a Bayesian search is retrained up to the cutoff.  The trials
+    table and the final parameters are written beside each other.
     """
-    import random
-
     from panelcast.models.recurrent import (
         RecurrentSettings,
         fit_recurrent,
@@ -419,37 +403,26 @@ def train_recurrent_forecaster(
         save_recurrent,
     )
 
-    panel = reusable_panel(spark, root).where(F.col("period") <= F.lit(add_months(CUTOFF, HORIZON)))
-    rng = random.Random(seed)
-    space = ranges or RECURRENT_RANGES
+    panel = reusable_panel(spark, root).where(F.col("period") <= F.lit(CUTOFF))
     inner = add_months(CUTOFF, -12)
     out = run_dir(spark, "train_recurrent_forecaster")
-    trials_rows = []
-    for trial_id in range(1, trials + 1):
-        s = RecurrentSettings(
-            learning_rate=round(rng.uniform(*space["learning_rate"]), 6),
-            batch_size=rng.randint(*space["batch_size"]),
-            cells=rng.randint(*space["cells"]),
-            epochs=rng.randint(*space["epochs"]),
-            seed=seed,
-        )
-        theta, _ = fit_recurrent(panel.where(F.col("period") <= F.lit(inner)), inner, s)
-        preds = forecast_recurrent(panel.where(F.col("period") <= F.lit(CUTOFF)), theta, s, inner, 12)
-        actual = panel.where(
-            (F.col("period") > F.lit(inner)) & (F.col("period") <= F.lit(CUTOFF))
-            & F.col("target").isNotNull()
-        ).select("series_id", "period", "target")
-        r = preds.join(actual, ["series_id", "period"]).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sqrt(F.avg((F.col("q50") - F.col("target")) ** 2)).alias("rmse"),
-        ).first()
-        trials_rows.append((trial_id, s, int(r["n"]), r["rmse"]))
-    best = min(trials_rows, key=lambda t: (float("inf") if t[3] is None else t[3], t[0]))
+    held_out = panel.where((F.col("period") > F.lit(inner)) & F.col("target").isNotNull())
+    actual = held_out.select("series_id", "period", "target")
+
+    def trial(found: dict) -> tuple[int, float | None]:
+        settings = RecurrentSettings(**found, seed=seed)
+        theta, _ = fit_recurrent(panel.where(F.col("period") <= F.lit(inner)), inner, settings)
+        medians = forecast_recurrent(panel, theta, settings, inner, 12)
+        return _median_error(medians.join(actual, ["series_id", "period"]))
+
+    whole = ("batch_size", "cells", "epochs")
+    done = search(trial, ranges or RECURRENT_RANGES, trials, seed, whole, parallel, spark)
+    best = min(done, key=lambda t: t.rank)
     spark.createDataFrame(
-        [(t, json.dumps(s.__dict__), n, rmse, t == best[0]) for t, s, n, rmse in trials_rows],
+        [(t.trial_id, json.dumps(t.settings), t.n, t.error, t is best) for t in done],
         "trial_id int, settings string, n_scored long, rmse double, is_best boolean",
     ).write.mode("errorifexists").parquet(f"{out}/trials")
-    settings = best[1]
-    theta, losses = fit_recurrent(panel.where(F.col("period") <= F.lit(CUTOFF)), CUTOFF, settings)
+    settings = RecurrentSettings(**best.settings, seed=seed)
+    theta, losses = fit_recurrent(panel, CUTOFF, settings)
     save_recurrent(spark, f"{out}/model", theta, settings, losses)
     return forecast_recurrent(panel, theta, settings, CUTOFF, HORIZON)
