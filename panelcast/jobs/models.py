@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from panelcast.models import baselines
 from panelcast.models.boosted import BoostedForecaster
+from panelcast.models.counts import CountForecaster
 from panelcast.models.linear import LinearForecaster, fit_coefficients
 from panelcast.models.search import search
 from panelcast.models.selection import best_methods, chosen_forecasts
@@ -45,6 +46,14 @@ def forecast_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return LinearForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON).forecast(panel)
 
 
+def forecast_negative_binomial(spark: SparkSession, root: str) -> DataFrame:
+    """36 months for every series from one count model; the fitted parameters are saved."""
+    panel = reusable_panel(spark, root)
+    path = f"{run_dir(spark, 'forecast_negative_binomial')}/model"
+    CountForecaster.fit(panel, CUTOFF, CONTEXT, HORIZON).save(spark, path)
+    return CountForecaster.load(spark, path).forecast(panel)
+
+
 def model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Fits, scores, saves, loads in a new session and scores again."""
     panel = reusable_panel(spark, root)
