@@ -9,9 +9,9 @@ order.  Several sketches with different hashes are taken.  Documents that meet
 are compared by a banded word alignment, and are near-copies if their edit
 similarity (1 - edits / words of the longer text) reaches the threshold.
 
-Within a group that shares a sketch, members are first compared with one leader,
-the document that meets the most others, which joins most copies of one text in
-as many comparisons as there are copies.  Then documents that are not joined yet
+Each group that shares a sketch has a leader, the document that meets the most
+others.  Documents are first compared with the leader of most of their sketches,
+which joins most copies of one text in as many comparisons as there are copies.  Then documents that are not joined yet
 are compared with the one whose words are most like theirs, and at last with all
 they share a sketch with.  No two documents that share a sketch stay apart
 unless their edit similarity is too low: it was computed, or their word counts
@@ -227,22 +227,31 @@ def word_symbols(docs: DataFrame) -> DataFrame:
 
 
 def led_pairs(shared: DataFrame, similarity: float) -> DataFrame:
-    """Each document with the leaders of its sketches: a, b and the edits allowed."""
+    """Each document with one leader: a, b and the edits allowed.
+
+    Of the leaders of its sketches that have a fitting number of words, a document
+    takes the one that leads most of them.
+    """
     meetings = shared.groupBy("id").agg(F.sum("n").alias("meetings"))
     first = F.max(F.struct("meetings", F.xxhash64("id").alias("rank"), "id", "words"))
     leaders = shared.join(meetings, "id").groupBy("sketch").agg(first.alias("leader"))
-    longer = F.greatest("words", "leader.words")
-    return (
+    longer, shorter = F.greatest("words", "leader.words"), F.least("words", "leader.words")
+    led = (
         shared.join(leaders, "sketch")
-        .where("id <> leader.id")
+        .withColumn("allowed", F.floor((1 - similarity) * longer + 1e-9).cast("int"))
+        .where((F.col("id") != F.col("leader.id")) & (longer - shorter <= F.col("allowed")))
+        .groupBy("id", "leader", "allowed")
+        .agg(F.count("*").alias("sketches"))
+    )
+    best = F.max(F.struct("sketches", "leader", "allowed")).alias("best")
+    return (
+        led.groupBy("id")
+        .agg(best)
         .select(
-            F.least("id", "leader.id").alias("a"),
-            F.greatest("id", "leader.id").alias("b"),
-            F.floor((1 - similarity) * longer + 1e-9).cast("int").alias("allowed"),
-            F.abs(F.col("words") - F.col("leader.words")).alias("least_edits"),
+            F.least("id", "best.leader.id").alias("a"),
+            F.greatest("id", "best.leader.id").alias("b"),
+            F.col("best.allowed").alias("allowed"),
         )
-        .where("least_edits <= allowed")
-        .select("a", "b", "allowed")
         .distinct()
     )
 
