@@ -46,7 +46,7 @@ from panelcast.workspace import cut_lineage
 SHORT_WORDS = 20
 SHORT_RUN = 1
 POSITION_BITS = np.uint64(24)
-TALLY_LEVELS = (5, 13)
+TALLY_LEVELS = (5, 14)
 PAIRS_AT_ONCE = 4096
 BLOCK_ROWS = 4096
 
@@ -116,11 +116,11 @@ def word_tallies(words: np.ndarray, rows: np.ndarray, texts: int) -> pa.Array:
     """How many words of each text fall in each of its bins, one byte a bin, at most 255.
 
     The number of bins is a power of two that grows with the text, so that a bin
-    holds two to four words, and the words of two long texts differ in their
+    holds one or two words, and the words of two long texts differ in their
     tallies as clearly as those of short ones.
     """
     size = np.maximum(np.bincount(rows, minlength=texts), 1)
-    bins = np.left_shift(1, np.clip(np.log2(size).astype(np.int64) - 1, *TALLY_LEVELS))
+    bins = np.left_shift(1, np.clip(np.log2(size).astype(np.int64), *TALLY_LEVELS))
     ends = np.concatenate(([0], np.cumsum(bins)))
     place = ends[:-1][rows] + (words % bins[rows].astype(np.uint64)).astype(np.int64)
     counts = np.minimum(np.bincount(place, minlength=ends[-1]), 255).astype(np.uint8)
