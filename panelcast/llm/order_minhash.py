@@ -48,6 +48,7 @@ SHORT_RUN = 1
 POSITION_BITS = np.uint64(24)
 TALLY_LEVELS = (5, 14)
 PAIRS_AT_ONCE = 4096
+MARK_SHIFT = 33
 BLOCK_ROWS = 4096
 
 
@@ -296,7 +297,7 @@ def unjoined_pairs(
     shares = max(1, open_places.count() // 2048)
     # A sketch of many documents is compared in blocks, each pair of parts by a task of its own.
     dealt = (
-        open_places.join(tallies, "id")
+        open_places.join(tallies.drop("marks") if nearest else tallies, "id")
         .withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
         .withColumn("low", F.least("part", "other"))
@@ -311,7 +312,12 @@ def unjoined_pairs(
             group.column(c).to_numpy() for c in ("id", "sketch", "words", "component", "part")
         )
         split = group.column("low")[0].as_py() != group.column("high")[0].as_py()
-        tallies = Tallies(group.column("tally"))
+        known = Tallies(group.column("tally"))
+        if not nearest:
+            lists = group.column("marks").combine_chunks()
+            size = lists.value_lengths().to_numpy()
+            marks = np.zeros((len(ids), size.max()), np.int32)
+            marks[np.arange(marks.shape[1]) < size[:, None]] = lists.flatten().to_numpy()
         allowed = np.floor((1 - similarity) * words + 1e-9).astype(np.int32)
         fewest, partner = np.full(len(ids), np.iinfo(np.int64).max), np.full(len(ids), -1)
         found = [np.zeros((2, 0), np.int64)]
@@ -326,11 +332,14 @@ def unjoined_pairs(
                 apart &= part[one] != part[one + step]
             x = one[apart]
             y = x + step
-            edits = tallies.least_edits(x, y)
+            edits = known.least_edits(x, y)
             close = edits <= allowed[y]
             x, y, edits = x[close], y[close], edits[close]
             if not nearest:
-                found.append(np.stack((x, y)))
+                # Equal sketches have equal places in both lists; a pair is named in the first it shares.
+                first = np.argmax(marks[x] == marks[y], axis=1)
+                once = marks[x, first] == sketch[x] >> MARK_SHIFT
+                found.append(np.stack((x[once], y[once])))
                 continue
             for here, there in ((x, y), (y, x)):
                 better = edits < fewest[here]
@@ -397,7 +406,8 @@ def near_copies(
     places = different.select("id", "words", F.explode("sketches").alias("sketch"))
     meeting = places.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1")
     shared = cut_lineage(places.join(meeting, "sketch"), "shared")
-    tallies = different.select("id", "tally")
+    marks = F.transform("sketches", lambda s: F.shiftright(s, MARK_SHIFT).cast("int"))
+    tallies = different.select("id", "tally", marks.alias("marks"))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     compared = cut_lineage(with_similar_words(led_pairs(shared, similarity), tallies), "pairs")
     links = cut_lineage(aligned_pairs(texts, compared), "near")
