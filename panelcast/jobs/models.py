@@ -14,8 +14,10 @@ from panelcast.models.boosted import BoostedForecaster
 from panelcast.models.counts import CountForecaster
 from panelcast.models.linear import LinearForecaster, fit_coefficients
 from panelcast.models.search import search
+from panelcast.models.segments import growth_profiles, segment
 from panelcast.models.selection import best_methods, chosen_forecasts
 from panelcast.models.trend import local_trend
+from panelcast.models.turning_points import turning_points
 from panelcast.models.windows import training_examples
 from panelcast.operators import metrics
 from panelcast.operators.forecasts import forecast_cells
@@ -435,3 +437,14 @@ def train_recurrent_forecaster(
     theta, losses = fit_recurrent(panel, CUTOFF, settings)
     save_recurrent(spark, f"{out}/model", theta, settings, losses)
     return forecast_recurrent(panel, theta, settings, CUTOFF, HORIZON)
+
+
+def segment_markets(spark: SparkSession, root: str, segments: int = 8, seed: int = 0) -> DataFrame:
+    """Series grouped by how their values grew in each of the five years to the cutoff."""
+    profiles = growth_profiles(load_long_panel(spark, root), CUTOFF.year - 4, CUTOFF.year)
+    return segment(cut_lineage(profiles, "profiles"), segments, seed)
+
+
+def market_turning_points(spark: SparkSession, root: str) -> DataFrame:
+    """The periods of steady growth of every series, over all its months."""
+    return turning_points(load_long_panel(spark, root))

@@ -9,13 +9,16 @@ bounded instead:
    just above each wanted rank.  Its summaries are small and merge map-side.
 2. Each row is compared with its group's bounds (a join on the group key,
    which adaptive execution broadcasts when the bounds table is small, and
-   whose skewed partitions it splits otherwise).  One aggregate per group
-   counts the values below the lower bound and collects only the values
-   between the bounds: about 6/accuracy of the group.
-3. The wanted order statistics are read from that short sorted slice and
-   interpolated at position q(n - 1), as `percentile` and SQL
+   whose skewed partitions it splits otherwise).  Rows between the bounds are
+   counted per distinct value, all others per gap between bounds, before
+   they are shuffled: a value that a million rows share is one pair.
+3. The wanted order statistics are read from those few sorted (value, count)
+   pairs and interpolated at position q(n - 1), as `percentile` and SQL
    `quantile_cont` / `median` do.
 
+The bounds are set closer together for larger groups, so that the pairs of a
+group stay about as many however large it grows.
+
 If the approximation ever missed a rank, the check in step 3 sends that
 group alone to Spark's exact `percentile`.  The per-group result (one row
 per group) is written once, so checking for such groups costs no second
@@ -30,9 +33,40 @@ from pyspark.sql import functions as F
 from panelcast.workspace import cut_lineage
 
 
-def _slice_value(window: Column, below: Column, rank: Column) -> Column:
-    """Element `rank` (0-based, whole group) of the group read from its slice."""
-    return F.try_element_at(window, (rank - below + 1).cast("int"))
+DEFAULT_ACCURACY = 10_000
+
+
+def _slice_value(pairs: Column, below: Column, rank: Column) -> Column:
+    """Value at `rank` (0-based, whole group), from the sorted (value, count) pairs.
+
+    `below` values of the group are smaller than all of the pairs.
+    """
+    start = F.struct(below.cast("long").alias("seen"), F.lit(None).cast("double").alias("found"))
+
+    def step(state, pair):
+        seen = state["seen"] + pair["n"]
+        here = (state["seen"] <= rank) & (rank < seen)
+        return F.struct(seen.alias("seen"), F.when(here, pair["v"]).otherwise(state["found"]).alias("found"))
+
+    return F.aggregate(pairs, start, step, lambda state: state["found"])
+
+
+def _rank_bounds(base: DataFrame, groups: list[str], quantiles: dict[str, float], accuracy: int) -> DataFrame:
+    """Per group: its size and a value just below and just above each wanted rank."""
+    margin, k = 3.0 / accuracy, len(quantiles)
+    lows = [max(0.0, q - margin) for q in quantiles.values()]
+    highs = [min(1.0, q + margin) for q in quantiles.values()]
+    stats = base.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx("_v", lows + highs, accuracy).alias("_b"),
+    )
+    bounds = stats.select(
+        *groups,
+        "_n",
+        *[F.col("_b")[i].alias(f"_lo{i}") for i in range(k)],
+        *[F.col("_b")[k + i].alias(f"_hi{i}") for i in range(k)],
+    )
+    return cut_lineage(bounds, "rank_bounds")
 
 
 def exact_percentiles(
@@ -40,7 +74,7 @@ def exact_percentiles(
     groups: list[str],
     value: str,
     quantiles: dict[str, float],
-    accuracy: int = 10000,
+    accuracy: int = DEFAULT_ACCURACY,
     count_name: str | None = "n",
     max_group: int | None = None,
     target_slice: int = 20000,
@@ -48,42 +82,48 @@ def exact_percentiles(
     """Per group: the exact interpolated percentile of `value` for each name → q.
 
     Nulls are ignored; groups without a value give no row.  `count_name`
-    adds the number of values.  When the caller knows the largest group
-    (`max_group`), the accuracy is chosen so that each collected slice holds
-    about `target_slice` values, however large the groups grow.
+    adds the number of values.  The accuracy of the bounds is chosen so that
+    at most about `target_slice` values lie between them, however large the
+    groups grow.  A caller who knows the largest group (`max_group`) saves a
+    pass over the data where `accuracy` would not do.
     """
+
+    def needed(largest: int) -> int:
+        return -(-6 * largest // target_slice)
+
     if max_group is not None:
-        accuracy = int(min(max(1000, -(-6 * max_group // target_slice)), 50_000_000))
+        accuracy = max(1000, needed(max_group))
     base = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value))).select(
         *groups, F.col(value).cast("double").alias("_v")
     )
-    margin = 3.0 / accuracy
-    lows = [max(0.0, q - margin) for q in quantiles.values()]
-    highs = [min(1.0, q + margin) for q in quantiles.values()]
-    stats = base.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", lows + highs, accuracy).alias("_b"),
-    )
-    k = len(quantiles)
-    bounds = stats.select(
-        *groups,
-        "_n",
-        *[F.col("_b")[i].alias(f"_lo{i}") for i in range(k)],
-        *[F.col("_b")[k + i].alias(f"_hi{i}") for i in range(k)],
+    bounds = _rank_bounds(base, groups, quantiles, accuracy)
+    largest = bounds.agg(F.max("_n")).first()[0] or 0
+    if needed(largest) > accuracy:
+        bounds = _rank_bounds(base, groups, quantiles, needed(largest))
+
+    value_, k = F.col("_v"), len(quantiles)
+    lo, hi = [F.col(f"_lo{i}") for i in range(k)], [F.col(f"_hi{i}") for i in range(k)]
+    inside = F.lit(False)
+    # A value outside all slices counts at the closest upper bound below it.
+    outside = F.lit(float("-inf"))
+    for i in range(k):
+        inside = inside | value_.between(lo[i], hi[i])
+        outside = F.greatest(outside, F.when(hi[i] < value_, hi[i]))
+    counted = (
+        base.join(bounds.drop("_n"), groups, "inner")
+        .select(*groups, inside.alias("_in"), F.when(inside, value_).otherwise(outside).alias("_v"))
+        .groupBy(*groups, "_in", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    joined = base.join(bounds, groups, "inner")
+    pair = F.struct(value_.alias("v"), F.col("_c").alias("n"))
     aggs = [F.first("_n").alias("_n")]
     for i in range(k):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
+        in_slice = F.col("_in") & value_.between(lo[i], hi[i])
         aggs += [
-            F.first(lo).alias(f"_lo{i}"),
-            F.first(hi).alias(f"_hi{i}"),
-            F.count_if(F.col("_v") < lo).alias(f"_below{i}"),
-            F.array_sort(
-                F.collect_list(F.when((F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v")))
-            ).alias(f"_w{i}"),
+            F.coalesce(F.sum(F.when(value_ < lo[i], F.col("_c"))), F.lit(0)).alias(f"_below{i}"),
+            F.array_sort(F.collect_list(F.when(in_slice, pair))).alias(f"_w{i}"),
         ]
-    sliced = joined.groupBy(*groups).agg(*aggs)
+    sliced = counted.join(bounds, groups, "inner").groupBy(*groups).agg(*aggs)
 
     outputs = []
     needs_fallback = F.lit(False)
@@ -92,7 +132,8 @@ def exact_percentiles(
         pos = F.lit(q) * (n - 1)
         lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
         below, window = F.col(f"_below{i}"), F.col(f"_w{i}")
-        covered = (below <= lo_rank) & (below + F.size(window) > hi_rank)
+        inside_n = F.aggregate(window, F.lit(0).cast("long"), lambda total, p: total + p["n"])
+        covered = (below <= lo_rank) & (below + inside_n > hi_rank)
         needs_fallback = needs_fallback | ~covered
         lower = _slice_value(window, below, lo_rank)
         upper = _slice_value(window, below, hi_rank)
