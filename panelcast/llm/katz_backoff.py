@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +45,18 @@ END = np.uint64(0x51ED270B2A6E9C35)
 DISCOUNTED = 5
 
 
-def arrays(column) -> list[np.ndarray]:
-    """The lists of an Arrow column as numpy arrays."""
-    return [x.values.to_numpy(zero_copy_only=False) for x in column]
+def entries(column: pa.ChunkedArray) -> np.ndarray:
+    """All entries of a column of lists, one list after the other."""
+    return pc.list_flatten(column).to_numpy()
 
 
-def lists(values: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-    ends = np.concatenate(([0], np.cumsum([len(v) for v in values]))).astype(np.int32)
-    flat = np.concatenate(values) if values else np.zeros(0)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat, kind))
+def lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The values cut into lists at `bounds`, which start with 0."""
+    return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values, kind))
+
+
+def one_list(values: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return lists(values, np.array([0, len(values)]), kind)
 
 
 def byte_planes(places: np.ndarray) -> bytes:
@@ -88,10 +92,10 @@ def token_blocks(docs: DataFrame) -> DataFrame:
             place[order] = np.arange(len(order))
             columns = {
                 "block": pa.array([number]),
-                "ids": lists([ids], pa.int64()),
-                "learns": lists([learns], pa.bool_()),
-                "ends": lists([np.cumsum(sizes)], pa.int32()),
-                "vocabulary": lists([vocabulary[order].view(np.int64)], pa.int64()),
+                "ids": one_list(ids, pa.int64()),
+                "learns": one_list(learns, pa.bool_()),
+                "ends": one_list(np.cumsum(sizes), pa.int32()),
+                "vocabulary": one_list(vocabulary[order].view(np.int64), pa.int64()),
                 "tokens": pa.array([byte_planes(place[tokens])], pa.binary()),
             }
             return pa.RecordBatch.from_pydict(columns)
@@ -148,29 +152,34 @@ def part_order(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return part, np.argsort(part, kind="stable")
 
 
-def questions(block: Block, keys: np.ndarray, parts: int, values: dict[str, tuple]) -> Iterator[pa.RecordBatch]:
-    """One row per part of the model: the keys asked there and what this block adds."""
+def questions(block: Block, keys: np.ndarray, parts: int, values: dict[str, tuple]) -> pa.RecordBatch:
+    """One row per part of the model: the keys asked there and what this block adds.
+
+    A block's rows travel together, because their number grows with the corpus.
+    """
     part, order = part_order(keys, parts)
-    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    asked, starts = np.unique(part[order], return_index=True)
+    bounds = np.append(starts, len(keys))
     short = keys[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
-    for p in np.flatnonzero(np.diff(bounds)):
-        at = slice(bounds[p], bounds[p + 1])
-        columns = {
-            "block": pa.array([block.number], pa.int64()),
-            "part": pa.array([p], pa.int32()),
-            "keys": pa.array([short[at].tobytes()], pa.binary()),
-        }
-        columns |= {c: lists([v[order][at]], kind) for c, (v, kind) in values.items()}
-        yield pa.RecordBatch.from_pydict(columns)
+    offsets = pa.py_buffer((bounds * KEY_BYTES).astype(np.int32).tobytes())
+    columns = {
+        "block": pa.array(np.full(len(asked), block.number), pa.int64()),
+        "part": pa.array(asked, pa.int32()),
+        "keys": pa.Array.from_buffers(pa.binary(), len(asked), [None, offsets, pa.py_buffer(short.tobytes())]),
+    }
+    columns |= {c: lists(v[order], bounds, kind) for c, (v, kind) in values.items()}
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def asked_keys(group: pa.Table) -> tuple[np.ndarray, np.ndarray, int]:
     """For all questions of one part: row bounds, key number of each entry, key count."""
-    parts = [np.frombuffer(x.as_py(), np.uint8).reshape(-1, KEY_BYTES) for x in group.column("keys")]
-    whole = np.zeros((sum(map(len, parts)), 8), np.uint8)
-    whole[:, :KEY_BYTES] = np.concatenate(parts)
+    column = group.column("keys")
+    short = np.concatenate([np.frombuffer(b"".join(chunk.to_pylist()), np.uint8) for chunk in column.chunks])
+    whole = np.zeros((len(short) // KEY_BYTES, 8), np.uint8)
+    whole[:, :KEY_BYTES] = short.reshape(-1, KEY_BYTES)
     keys, at = np.unique(whole.view("<u8").ravel(), return_inverse=True)
-    return np.concatenate(([0], np.cumsum([len(p) for p in parts]))), at, len(keys)
+    sizes = pc.binary_length(column).to_numpy() // KEY_BYTES
+    return np.concatenate(([0], np.cumsum(sizes))), at, len(keys)
 
 
 def total_counts(group: pa.Table) -> pa.Table:
@@ -181,7 +190,7 @@ def total_counts(group: pa.Table) -> pa.Table:
     """
     group = group.sort_by("block")
     bounds, at, n = asked_keys(group)
-    counts = np.concatenate(arrays(group.column("counts")))
+    counts = entries(group.column("counts"))
     totals = np.bincount(at, weights=counts, minlength=n).astype(np.int64)
     adds = np.flatnonzero(counts)
     _, first = np.unique(at[adds], return_index=True)
@@ -193,7 +202,7 @@ def total_counts(group: pa.Table) -> pa.Table:
         {
             "block": group.column("block"),
             "part": group.column("part"),
-            "answer": lists(np.split(answer, bounds[1:-1]), pa.int64()),
+            "answer": lists(answer, bounds, pa.int64()),
             "sums": pa.array(sums, pa.list_(pa.int64())),
         }
     )
@@ -206,14 +215,14 @@ def backoff_masses(group: pa.Table) -> pa.Table:
     """
     bounds, at, n = asked_keys(group)
     spare, seen = (
-        np.bincount(at, weights=np.concatenate(arrays(group.column(c))), minlength=n) for c in ("spare", "seen")
+        np.bincount(at, weights=entries(group.column(c)), minlength=n) for c in ("spare", "seen")
     )
     answer = (np.where(spare > 0, spare, -1) / np.maximum(1 - seen, 1e-12))[at]
     return pa.table(
         {
             "block": group.column("block"),
             "part": group.column("part"),
-            "answer": lists(np.split(answer, bounds[1:-1]), pa.float32()),
+            "answer": lists(answer, bounds, pa.float32()),
         }
     )
 
@@ -299,12 +308,12 @@ def score_texts(
 
     def ask_words(block: Block, _: dict) -> Iterator[pa.RecordBatch]:
         counts = np.bincount(block.tokens[block.learned], minlength=len(block.vocabulary))
-        return questions(block, block.vocabulary, parts, {"counts": (counts, pa.int32())})
+        yield questions(block, block.vocabulary, parts, {"counts": (counts, pa.int32())})
 
     def ask_pairs(block: Block, _: dict) -> Iterator[pa.RecordBatch]:
         first, second, pair = block.pairs()
         counts = np.bincount(pair[block.learned], minlength=len(first))
-        return questions(block, block.pair_keys(first, second), parts, {"counts": (counts, pa.int32())})
+        yield questions(block, block.pair_keys(first, second), parts, {"counts": (counts, pa.int32())})
 
     asking = "block long, part int, keys binary, counts array<int>"
     merged, word_counts = answered(each_block(blocks, ask_words, asking), total_counts, "long", "word_counts")
@@ -322,7 +331,7 @@ def score_texts(
         spare = np.bincount(first, weights=counts * (1 - kept_share(counts, factors)), minlength=n)
         seen = np.bincount(first, weights=alone[second], minlength=n)
         values = {"spare": (spare, pa.float32()), "seen": (seen, pa.float32())}
-        return questions(block, block.vocabulary, parts, values)
+        yield questions(block, block.vocabulary, parts, values)
 
     known = blocks.join(word_counts, "block").join(pair_counts, "block")
     asking = "block long, part int, keys binary, spare array<float>, seen array<float>"

@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -190,6 +192,16 @@ def test_backoff_scores_equal_a_plain_model_that_sums_to_one(spark):
         assert (got[i].n_tokens, got[i].n_known) == (len(t), sum(one[w] > 0 for w in tokens[i]))
 
 
+def test_backoff_asks_all_parts_of_the_model_in_one_batch():
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 5000).astype(np.uint64)
+    counts = np.arange(5000)
+    asked = katz_backoff.questions(SimpleNamespace(number=7), keys, 300, {"counts": (counts, pa.int32())})
+    part, order = katz_backoff.part_order(keys, 300)
+    assert asked.column("part").to_pylist() == sorted(set(part.tolist()))
+    assert asked.column("counts").flatten().to_pylist() == counts[order].tolist()
+    assert [len(k) // katz_backoff.KEY_BYTES for k in asked.column("keys").to_pylist()] == np.bincount(part)[np.unique(part)].tolist()
+
+
 def test_backoff_discounts_lie_between_zero_and_one():
     for few in ([10, 5, 3, 2, 1, 1], [0] * 6, [1, 9, 1, 9, 1, 9]):
         factors = katz_backoff.discounts(few)[1:]
