@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelcast.jobs import monthly
+from panelcast.jobs import models, monthly
 from panelcast.models.windows import scaled_pairs, series_histories, training_examples
 from panelcast.operators.quantiles import order_statistics
 
@@ -63,7 +63,13 @@ def written_bytes(spark) -> int:
 MOST_BYTES = 1_500_000
 
 
-@pytest.mark.parametrize("job", [monthly.forecast_change_report], ids=lambda job: job.__name__)
+WITHOUT_EXAMPLES = [
+    monthly.forecast_change_report,
+    models.rolling_origin_backtest,
+]
+
+
+@pytest.mark.parametrize("job", WITHOUT_EXAMPLES, ids=lambda job: job.__name__)
 def test_fits_write_no_examples(spark, small_root, job):
     before = written_bytes(spark)
     assert job(spark, small_root).count() > 0
