@@ -66,6 +66,7 @@ MOST_BYTES = 1_500_000
 WITHOUT_EXAMPLES = [
     monthly.forecast_change_report,
     models.rolling_origin_backtest,
+    models.tune_linear_context,
 ]
 
 
