@@ -67,6 +67,7 @@ WITHOUT_EXAMPLES = [
     monthly.forecast_change_report,
     models.rolling_origin_backtest,
     models.tune_linear_context,
+    monthly.vintage_backtest,
 ]
 
 
