@@ -60,7 +60,7 @@ def written_bytes(spark) -> int:
 
 
 # A table of the examples of one fit alone takes more than this here.
-MOST_BYTES = 1_500_000
+MOST_BYTES = 1_200_000
 
 
 WITHOUT_EXAMPLES = [
@@ -68,6 +68,7 @@ WITHOUT_EXAMPLES = [
     models.rolling_origin_backtest,
     models.tune_linear_context,
     monthly.vintage_backtest,
+    models.backtest_linear,
 ]
 
 
