@@ -69,6 +69,7 @@ WITHOUT_EXAMPLES = [
     models.tune_linear_context,
     monthly.vintage_backtest,
     models.backtest_linear,
+    models.select_forecaster_per_series,
 ]
 
 
