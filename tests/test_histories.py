@@ -71,6 +71,7 @@ WITHOUT_EXAMPLES = [
     models.backtest_linear,
     models.select_forecaster_per_series,
     monthly.monthly_forecast_run,
+    models.model_roundtrip,
 ]
 
 
