@@ -72,6 +72,7 @@ WITHOUT_EXAMPLES = [
     models.select_forecaster_per_series,
     monthly.monthly_forecast_run,
     models.model_roundtrip,
+    models.baseline_comparison,
 ]
 
 
