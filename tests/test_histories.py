@@ -73,6 +73,7 @@ WITHOUT_EXAMPLES = [
     monthly.monthly_forecast_run,
     models.model_roundtrip,
     models.baseline_comparison,
+    models.forecast_quantiles,
 ]
 
 
