@@ -65,9 +65,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """doc_id, lang, source, token_ids, and whether the ids decode to the very same text."""
+    """doc_id, lang, source, token_ids, and whether the ids decode to the very same text.
+
+    The ids are written before they are decoded, so that each task needs one
+    Python worker at a time.
+    """
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    coded = byte_bpe.decode(cut_lineage(byte_bpe.encode(docs, ranks), "token-ids"), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "lang", "source", "token_ids", same.alias("decodes_exactly"))
 

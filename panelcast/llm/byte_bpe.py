@@ -1,6 +1,7 @@
 """Byte-level BPE: texts to token ids and ids back to the very same bytes.
 
-Encoding and decoding use the tiktoken library with a local rank file.  The
+Encoding uses the tiktoken library with a local rank file; decoding looks the
+ids up in a table of the same file, which takes less memory.  The
 file (about one megabyte) is read once where the job is submitted and travels
 with the tasks, so executors need no copy of it.
 
@@ -16,7 +17,9 @@ import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,18 +39,37 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+def tokens_with_ranks(ranks: bytes) -> dict[bytes, int]:
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
+
+
 def load_encoding(ranks: bytes):
     import tiktoken
 
-    pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding(
-        "local",
-        pat_str=SPLIT_PATTERN,
-        mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs},
-        special_tokens={},
+        "local", pat_str=SPLIT_PATTERN, mergeable_ranks=tokens_with_ranks(ranks), special_tokens={}
     )
 
 
+def token_table(ranks: bytes) -> pa.Array:
+    """The bytes of every id, at the place that the id names; null where no token has it."""
+    tokens = {rank: token for token, rank in tokens_with_ranks(ranks).items()}
+    return pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+
+
+def joined_tokens(ids: pa.ListArray, table: pa.Array) -> pa.Array:
+    """The bytes of each list's tokens, one after the other; null for a null list."""
+    found = table.take(ids.flatten())
+    if found.null_count:
+        raise KeyError("token ids that the rank file does not hold")
+    at = np.concatenate([[0], np.cumsum(pc.binary_length(found).to_numpy())])
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(ids.value_lengths(), 0).to_numpy())])
+    bounds = pa.py_buffer(at[ends].astype(np.int64))
+    joined = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, bounds, found.buffers()[2]])
+    return pc.if_else(ids.is_valid(), joined, None).cast(pa.binary())
+
+
 def safe_pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
     """Pieces of a text, `size` characters or more, that encode independently.
 
@@ -69,15 +91,13 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", to: str = "token_ids
 
     @F.arrow_udf("array<int>")
     def token_ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import numpy as np
-
         encoding = load_encoding(ranks)
         for column in columns:
             ends, parts = [0], [np.zeros(0, np.int32)]
             for value in column:
                 n = 0
                 for piece in safe_pieces(value.as_py() or ""):
-                    ids = np.array(encoding.encode_ordinary(piece), np.int32)
+                    ids = encoding.encode_to_numpy(piece).astype(np.int32)
                     parts.append(ids)
                     n += len(ids)
                 ends.append(ends[-1] + n)
@@ -95,17 +115,9 @@ def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids", to: str = "decod
 
     @F.arrow_udf("binary")
     def text_bytes(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = load_encoding(ranks)
+        table = token_table(ranks)
         for column in columns:
-            yield pa.array(
-                [
-                    encoding.decode_bytes(x.values.to_numpy(zero_copy_only=False).tolist())
-                    if x.is_valid
-                    else None
-                    for x in column
-                ],
-                pa.binary(),
-            )
+            yield joined_tokens(column, table)
 
     return df.withColumn(to, text_bytes(F.col(ids)))
 

@@ -51,6 +51,14 @@ def test_bpe_round_trip_equals_the_library(spark, ranks):
         assert bytes(row.decoded) == (text or "").encode()
 
 
+def test_bpe_decodes_without_an_encoder(spark, ranks, monkeypatch):
+    ids = spark.createDataFrame([([15496, 995],), (None,), ([],)], "token_ids array<int>")
+    encoding = byte_bpe.load_encoding(ranks)
+    monkeypatch.delattr(byte_bpe, "load_encoding")
+    found = [row.decoded for row in byte_bpe.decode(ids.coalesce(1), ranks).collect()]
+    assert found == [encoding.decode_bytes([15496, 995]), None, b""]
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(60, 16))
