@@ -1,7 +1,7 @@
 """Streaming jobs over the release feed and landed forecast files.
 
 Sources are folders of landed Parquet files, picked up in the order they
-land (`maxFilesPerTrigger` bounds a micro-batch).  Every query checkpoints
+land (`maxBytesPerTrigger` bounds a micro-batch).  Every query checkpoints
 its progress and state, so a stopped query resumes where it left off:
 
 * stream_release_dedup — each posting once, at its earliest arrival; ids that
@@ -42,13 +42,17 @@ ship_with_tasks(__name__)
 
 
 def landed_files(
-    spark: SparkSession, folder: str, pattern: str, schema: T.StructType, files_per_batch: int = 1
+    spark: SparkSession, folder: str, pattern: str, schema: T.StructType, batch_bytes: int = 512 << 20
 ) -> DataFrame:
     """A stream of what lands in `folder` under `pattern`: Parquet files, or
-    folders of part files."""
+    folders of part files.
+
+    A micro-batch takes files of about `batch_bytes` together, because each one
+    costs a round of tasks over the whole state, however little it brings.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 

@@ -92,3 +92,12 @@ def test_results_do_not_depend_on_how_the_feed_is_split_into_files(spark, small_
         found = [stream(spark, root) for stream in streams]
         results.append([sorted(map(str, df.select(sorted(df.columns)).collect())) for df in found])
     assert results[0] == results[1] and all(results[0])
+
+
+def test_small_files_share_a_micro_batch(spark, small_root, tmp_path):
+    source = os.path.join(small_root, "value_releases.parquet")
+    for path, piece in _land_in_parts(source, str(tmp_path), 5, "received_at"):
+        pq.write_table(piece, path)
+    found = feeds.stream_release_upsert(spark, str(tmp_path), f"{tmp_path}/u", f"{tmp_path}/q", f"{tmp_path}/c")
+    assert found.count() > 0
+    assert [name for name in os.listdir(tmp_path / "u") if name.startswith("batch_id=")] == ["batch_id=0"]
