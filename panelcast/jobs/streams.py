@@ -9,7 +9,7 @@ from panelcast.plans.postprocess import COMPARISON_COLUMNS
 from panelcast.plans.prepare import load_long_panel
 from panelcast.spec import DEFAULT_HORIZON
 from panelcast.streaming import feeds
-from panelcast.workspace import run_dir
+from panelcast.workspace import cut_lineage, run_dir
 
 # Patterns, because only those find a table both as one file and as a folder.
 FEED = "value_releases.parquet*"
@@ -30,9 +30,9 @@ def stream_release_counts_by_state(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_new_regions(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_new_regions")
-    return feeds.stream_new_regions(
-        spark, root, snapshot_keys(spark, root), f"{out}/alerts", f"{out}/checkpoint", FEED
-    )
+    # Written once, because every micro-batch reads them.
+    keys = cut_lineage(snapshot_keys(spark, root).distinct(), "snapshot_keys")
+    return feeds.stream_new_regions(spark, root, keys, f"{out}/alerts", f"{out}/checkpoint", FEED)
 
 
 def stream_release_upsert(spark: SparkSession, root: str) -> DataFrame:
