@@ -3,6 +3,7 @@ stop and restart with files landing in between."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -101,3 +102,13 @@ def test_small_files_share_a_micro_batch(spark, small_root, tmp_path):
     found = feeds.stream_release_upsert(spark, str(tmp_path), f"{tmp_path}/u", f"{tmp_path}/q", f"{tmp_path}/c")
     assert found.count() > 0
     assert [name for name in os.listdir(tmp_path / "u") if name.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_small_forecast_files_share_a_micro_batch(spark, small_root, tmp_path):
+    records = pq.read_table(os.path.join(small_root, "scored_forecasts.parquet"))
+    for i in range(4):
+        pq.write_table(records.slice(i * 5, 5), tmp_path / f"scored_forecasts-{i}.parquet")
+    places = [f"{tmp_path}/{name}" for name in ("p", "q", "c")]
+    found = feeds.stream_forecast_predictions(spark, str(tmp_path), *places, dt.date(2018, 1, 1))
+    assert found.count() > 0
+    assert [name for name in os.listdir(tmp_path / "p") if name.startswith("batch_id=")] == ["batch_id=0"]
