@@ -10,7 +10,7 @@ from panelcast.operators.reshape import clean_snapshot
 from panelcast.plans.panel_table import merge_table, write_panel_table
 from panelcast.plans.postprocess import write_comparison
 from panelcast.plans.prepare import long_panel_from_csv
-from panelcast.sources.files import read_csv, write_csv
+from panelcast.sources.files import ROWS_PER_FILE, read_csv, write_csv
 
 
 def test_rows_that_differ_only_in_where_nulls_stand_are_left_out(spark):
@@ -37,6 +37,14 @@ def test_csv_gives_text_back_unchanged(spark, tmp_path):
     assert dict(map(tuple, back.collect())) == dict(enumerate(texts))
 
 
+def test_csv_files_stay_small_enough_for_one_task(spark, tmp_path):
+    numbers = spark.range(2 * ROWS_PER_FILE + 1).coalesce(1)
+    write_csv(numbers, str(tmp_path / "several"))
+    write_csv(numbers, str(tmp_path / "one"), single_file=True)
+    assert [len(list((tmp_path / name).glob("part-*"))) for name in ("several", "one")] == [3, 1]
+    assert read_csv(spark, str(tmp_path / "several"), numbers.schema).distinct().count() == 2 * ROWS_PER_FILE + 1
+
+
 def test_streams_read_tables_stored_as_folders(spark, small_root, tmp_path):
     for name in ("home_values_wide", "holiday_calendar"):
         shutil.copy(f"{small_root}/{name}.parquet", tmp_path)
