@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.jobs import models as jobs
 from panelcast.models.segments import growth_profiles, segment
-from panelcast.models.turning_points import best_split, turning_points
+from panelcast.models.turning_points import best_split, best_splits, turning_points
 
 
 def month(i: int) -> dt.date:
@@ -87,6 +87,12 @@ def test_best_split_equals_trying_all_splits():
         assert math.isclose(cost(months, logs, ends, price), min(tried), rel_tol=1e-9)
 
 
+def test_series_split_side_by_side_as_each_alone():
+    rng = np.random.default_rng(1)
+    series = [(np.arange(n) * 1.0, np.cumsum(rng.normal(0, 0.1, n))) for n in (12, 90, 30, 61)]
+    assert best_splits(series, 12, 0.02) == [best_split(*one, 12, 0.02) for one in series]
+
+
 def test_turning_points(spark):
     up_down = [1000 * 1.01 ** min(i, 60 - i) for i in range(60)]
     rows = [("turns", month(i), v) for i, v in enumerate(up_down)]
