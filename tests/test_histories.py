@@ -74,6 +74,7 @@ WITHOUT_EXAMPLES = [
     models.model_roundtrip,
     models.baseline_comparison,
     models.forecast_quantiles,
+    models.fit_global_model,
 ]
 
 
