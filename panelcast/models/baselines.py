@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.periods import lit_date, month_spine
+from panelcast.models.windows import never_broadcast
 from panelcast.spec import add_months
 
 
@@ -16,7 +17,7 @@ def naive_last_value(panel: DataFrame, cutoff: dt.date, horizon: int = 36) -> Da
     rows = panel.where((F.col("period") <= lit_date(cutoff)) & F.col("target").isNotNull())
     last = rows.groupBy("series_id").agg(F.max_by("target", "period").alias("predicted"))
     months = month_spine(lit_date(add_months(cutoff, 1)), lit_date(add_months(cutoff, horizon)))
-    return last.select("series_id", F.explode(months).alias("period"), "predicted")
+    return never_broadcast(last.select("series_id", F.explode(months).alias("period"), "predicted"))
 
 
 def seasonal_naive(panel: DataFrame, cutoff: dt.date, horizon: int = 36) -> DataFrame:
@@ -35,6 +36,6 @@ def seasonal_naive(panel: DataFrame, cutoff: dt.date, horizon: int = 36) -> Data
     ).where("_has")
     spine = month_spine(lit_date(add_months(cutoff, 1)), lit_date(add_months(cutoff, horizon)))
     exploded = agg.select("series_id", "_year", F.explode(spine).alias("period"))
-    return exploded.select(
-        "series_id", "period", F.element_at("_year", F.month("period")).alias("predicted")
+    return never_broadcast(
+        exploded.select("series_id", "period", F.element_at("_year", F.month("period")).alias("predicted"))
     )

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pytest
 
 from panelcast.jobs import models, monthly
+from panelcast.models.baselines import naive_last_value, seasonal_naive
+from panelcast.models.linear import LinearForecaster
 from panelcast.models.windows import scaled_pairs, series_histories, training_examples
 from panelcast.operators.quantiles import order_statistics
 
@@ -83,3 +85,13 @@ def test_fits_write_no_examples(spark, small_root, job):
     before = written_bytes(spark)
     assert job(spark, small_root).count() > 0
     assert written_bytes(spark) - before < MOST_BYTES
+
+
+def test_joins_never_broadcast_forecasts(spark):
+    """They hold a row per series and month, however small the panel that Spark sees them come from."""
+    panel = spark.createDataFrame([("a", CUTOFF, 1.0)], "series_id string, period date, target double")
+    line = {"step": 1, "n_examples": 2, "slope": 1.0, "intercept": 0.0, "r10": 0.0, "r50": 0.0, "r90": 0.0}
+    linear = LinearForecaster(CUTOFF, 12, 1, [line]).forecast(panel)
+    for forecasts in (linear, naive_last_value(panel, CUTOFF), seasonal_naive(panel, CUTOFF)):
+        joined = panel.join(forecasts, ["series_id", "period"], "left")
+        assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
