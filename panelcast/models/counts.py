@@ -2,9 +2,9 @@
 
 For step h, the value h months later, rounded to a whole number, has mean
 exp(a + b ln(value now)) and variance mean + dispersion * mean^2.  The parameters
-maximise the likelihood of all examples.  Every Newton step takes its sums from
-one grouped aggregation in Spark, of which only a row per forecast step comes
-back, so the fit holds no examples however many there are.
+maximise the likelihood of all examples.  For every Newton step, tasks work the
+examples out of one small row of history per series and return their sums, of
+which only a row per forecast step comes back.  No example is ever written.
 
 Steps without a finite maximum, such as those whose later values are all zero,
 have no parameters and no forecasts.
@@ -14,16 +14,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.periods import lit_date, month_index
-from panelcast.models.windows import series_state
+from panelcast.models.windows import never_broadcast, series_histories, series_state, value_grids
 from panelcast.shipping import ship_with_tasks
 from panelcast.spec import add_months
 from panelcast.workspace import cut_lineage
@@ -37,6 +39,8 @@ CLOSE = 1e-9
 # Above this, a negative-binomial size makes no difference to a Poisson distribution.
 LARGEST_SIZE = 1e9
 SHIFT = 6
+# From here on the series below are exact to the last digit without a shift.
+LARGE = 60.0
 
 
 def value_pairs(panel: DataFrame, cutoff: dt.date, horizon: int) -> DataFrame:
@@ -50,66 +54,98 @@ def value_pairs(panel: DataFrame, cutoff: dt.date, horizon: int) -> DataFrame:
     return pairs.select((F.col("at") - F.col("idx")).cast("int").alias("step"), "z", F.floor(F.col("value") + 0.5).cast("double").alias("y"))
 
 
+def count_pairs(batch: pa.RecordBatch, last: int, horizon: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """step, z and y of the `value_pairs` of a batch of histories, up to month `last`."""
+    for grid in value_grids(batch, last):
+        logs = np.log(np.where(grid > 0, grid, np.nan))
+        whole = np.floor(grid + 0.5)
+        for now in logs:
+            for later in whole:
+                for step in range(1, min(horizon, grid.shape[2] - 1) + 1):
+                    z, y = now[:, :-step], later[:, step:]
+                    both = ~np.isnan(z + y)
+                    if both.any():
+                        yield step, z[both], y[both]
+
+
+def step_sums(
+    histories: DataFrame, last: int, horizon: int, names: list[str], sums: Callable[[int, np.ndarray, np.ndarray], list[float] | None]
+) -> DataFrame:
+    """What `sums` finds for parts of the examples: rows of step and `names`, several for each step."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [(step, *found) for step, z, y in count_pairs(batch, last, horizon) if (found := sums(step, z, y))]
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts)], ["step", *names])
+
+    return histories.mapInArrow(run, "step long, " + ", ".join(f"{name} double" for name in names))
+
+
 def digamma(x):
-    """Derivative of ln(gamma(x)), for numbers and columns above 0."""
-    log = F.log if isinstance(x, Column) else math.log
-    t = x + SHIFT
+    """Derivative of ln(gamma(x)), for numbers and arrays above 0."""
+    shift = 0 if np.min(x) >= LARGE else SHIFT
+    t = x + shift
     u = 1 / (t * t)
     series = u * (1 / 12 - u * (1 / 120 - u / 252))
-    return log(t) - 1 / (2 * t) - series - sum((1 / (x + i) for i in range(1, SHIFT)), 1 / x)
+    return np.log(t) - 1 / (2 * t) - series - sum(1 / (x + i) for i in range(shift))
 
 
 def trigamma(x):
     """Derivative of `digamma`."""
-    t = x + SHIFT
+    shift = 0 if np.min(x) >= LARGE else SHIFT
+    t = x + shift
     u = 1 / (t * t)
     series = (1 / t) * u * (1 / 6 - u * (1 / 30 - u / 42))
-    return 1 / t + u / 2 + series + sum((1 / ((x + i) * (x + i)) for i in range(1, SHIFT)), 1 / (x * x))
+    return 1 / t + u / 2 + series + sum(1 / ((x + i) * (x + i)) for i in range(shift))
 
 
-def starting_values(pairs: DataFrame) -> dict[int, dict]:
+def starting_values(histories: DataFrame, last: int, horizon: int) -> dict[int, dict]:
     """Per step a least-squares line of the logarithms, and a size from its residuals."""
-    log_y = F.log(F.greatest("y", F.lit(0.5)))
-    rows = pairs.groupBy("step").agg(
-        F.count("*").alias("n"),
-        F.sum("y").alias("total"),
-        (F.max("z") > F.min("z")).alias("varies"),
-        F.regr_slope(log_y, F.col("z")).alias("slope"),
-        F.avg(log_y).alias("mean_y"),
-        F.avg("z").alias("mean_z"),
-        F.var_pop(log_y).alias("spread"),
-        F.regr_r2(log_y, F.col("z")).alias("r2"),
-    )
+
+    def sums(step: int, z: np.ndarray, y: np.ndarray) -> list[float]:
+        logs = np.log(np.maximum(y, 0.5))
+        return [float(len(y)), y.sum(), z.min(), z.max(), z.sum(), logs.sum(), z @ z, z @ logs, logs @ logs]
+
+    names = ["n", "total", "low", "high", "z", "l", "zz", "zl", "ll"]
+    parts = step_sums(histories, last, horizon, names, sums).groupBy("step")
+    merge = {"low": F.min, "high": F.max}
     out = {}
-    for r in rows.where("total > 0").collect():
-        b = r.slope if r.varies else 0.0
-        left = r.spread * (1 - (r.r2 or 0.0)) if r.varies else r.spread
+    for r in parts.agg(*(merge.get(name, F.sum)(name).alias(name) for name in names)).where("total > 0").collect():
+        mean_z, mean_l = r.z / r.n, r.l / r.n
+        spread_z, both, left = r.zz / r.n - mean_z**2, r.zl / r.n - mean_z * mean_l, r.ll / r.n - mean_l**2
+        b = both / spread_z if r.high > r.low and spread_z > 0 else 0.0
         out[r.step] = {
-            "n": r.n, "varies": r.varies, "mean": r.total / r.n, "a": r.mean_y - b * r.mean_z, "b": b,
-            "size": 1 / min(max(left, 1e-6), 10.0), "poisson": False, "done": False,
+            "n": r.n, "varies": r.high > r.low, "mean": r.total / r.n, "a": mean_l - b * mean_z, "b": b,
+            "size": 1 / min(max(left - b * both, 1e-6), 10.0), "poisson": False, "done": False,
         }
     return out
 
 
-def newton_sums(pairs: DataFrame, state: dict[int, dict]) -> dict[int, dict]:
+def newton_sums(histories: DataFrame, last: int, horizon: int, state: dict[int, dict]) -> dict[int, dict]:
     """First and second derivatives of each open step's likelihood, summed over its examples."""
-    open_steps = {h: s for h, s in state.items() if not s["done"]}
-    values = F.create_map(
-        *(x for h, s in open_steps.items() for x in (F.lit(h), F.struct(*(F.lit(float(s[k])).alias(k) for k in ("a", "b", "size")))))
-    )
-    now = pairs.where(F.col("step").isin(*open_steps)).withColumn("p", values[F.col("step")])
-    now = now.withColumn("mu", F.exp(F.col("p.a") + F.col("p.b") * F.col("z")))
-    y, z, mu, r = F.col("y"), F.col("z"), F.col("mu"), F.col("p.size")
-    share = r / (r + mu)
-    first = digamma(y + r) - F.log((r + mu) / r) + (mu - y) / (r + mu)
-    second = trigamma(y + r) + 1 / r - 2 / (r + mu) + (y + r) / ((r + mu) * (r + mu))
-    sums = {
-        "g": (y - mu) * share, "gz": (y - mu) * share * z,
-        "w": mu * share, "wz": mu * share * z, "wzz": mu * share * z * z,
-        "first": first, "second": second, "excess": (y - mu) * (y - mu) - y,
-    }
-    rows = now.groupBy("step").agg(*(F.sum(c).alias(k) for k, c in sums.items())).collect()
-    return {r.step: r.asDict() for r in rows}
+    open_steps = {h: (s["a"], s["b"], s["size"]) for h, s in state.items() if not s["done"]}
+
+    def sums(step: int, z: np.ndarray, y: np.ndarray) -> list[float] | None:
+        if step not in open_steps:
+            return None
+        a, b, r = open_steps[step]
+        with np.errstate(all="ignore"):
+            mu = np.exp(a + b * z)
+            part, over, sized = 1 / (r + mu), y - mu, y + r
+            share = r * part
+            slope, weight = over * share, mu * share
+            first = digamma(sized) + np.log(share) - over * part
+            second = trigamma(sized) + 1 / r + (sized * part - 2) * part
+            weighted = weight * z
+            return [
+                slope.sum(), slope @ z, weight.sum(), weighted.sum(), weighted @ z,
+                first.sum(), second.sum(), over @ over - y.sum(),
+            ]
+
+    names = ["g", "gz", "w", "wz", "wzz", "first", "second", "excess"]
+    rows = step_sums(histories, last, horizon, names, sums).groupBy("step").agg(*(F.sum(k).alias(k) for k in names))
+    return {r.step: r.asDict() for r in rows.collect()}
 
 
 def advance(s: dict, sums: dict) -> None:
@@ -167,16 +203,44 @@ def share_below(count: np.ndarray, mean: np.ndarray, size: np.ndarray) -> np.nda
     return np.where(swap, 1 - front * h, front * h)
 
 
+def share_at(count: np.ndarray, mean: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Probability of exactly `count`."""
+    ways = log_gamma(count + size) - log_gamma(size) - log_gamma(count + 1)
+    return np.exp(ways - size * np.log1p(mean / size) - count * np.log1p(size / mean))
+
+
+def first_guess(q: float, mean: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """About the quantile: that of a normal distribution, corrected for skewness and kurtosis (Cornish-Fisher)."""
+    z = NormalDist().inv_cdf(q)
+    variance = mean + mean * mean / size
+    skew = (1 + 2 * mean / size) / np.sqrt(variance)
+    excess = 6 / size + 1 / variance
+    at = z + (z**2 - 1) * skew / 6 + (z**3 - 3 * z) * excess / 24 - (2 * z**3 - 5 * z) * skew**2 / 36
+    return np.clip(np.ceil(mean + at * np.sqrt(variance) - 0.5), 0, np.ceil(2 * mean + 4))
+
+
 def count_quantile(q: float, mean: np.ndarray, dispersion: np.ndarray) -> np.ndarray:
-    """The least whole number whose cumulative probability reaches q."""
+    """The least whole number whose cumulative probability reaches q.
+
+    Newton's steps from a close guess, kept between numbers known to be too small
+    and large enough; every third step halves what lies between them.
+    """
     size = 1 / np.maximum(dispersion, 1 / LARGEST_SIZE)
-    low, high = np.full(len(mean), -1.0), np.ceil(2 * mean + 4)
-    while (short := share_below(high, mean, size) < q).any():
-        low, high = np.where(short, high, low), np.where(short, 2 * high, high)
-    while (high - low > 1).any():
-        middle = np.where(high - low > 1, np.floor((low + high) / 2), high)
-        reached = share_below(middle, mean, size) >= q
-        low, high = np.where(reached, low, middle), np.where(reached, middle, high)
+    low, high = np.full(len(mean), -1.0), np.full(len(mean), np.inf)
+    guess = first_guess(q, mean, size)
+    left, tries = np.arange(len(mean)), 0
+    while len(left):
+        at, tries = guess[left], tries + 1
+        below, here = share_below(at, mean[left], size[left]), share_at(at, mean[left], size[left])
+        reached = below >= q
+        high[left] = np.where(reached, at, high[left])
+        low[left] = np.where(reached, np.where(below - here < q, at - 1, low[left]), at)
+        least, most = low[left] + 1, np.minimum(high[left] - 1, 2 * at + 4)
+        with np.errstate(all="ignore"):
+            step = np.nan_to_num(np.ceil((q - below) / here))
+        middle = np.floor((least + most) / 2)
+        guess[left] = np.clip(middle if tries % 3 == 0 else at + step, least, np.maximum(least, most))
+        left = left[high[left] - low[left] > 1]
     return high
 
 
@@ -197,12 +261,13 @@ class CountForecaster:
     @classmethod
     def fit(cls, panel: DataFrame, cutoff: dt.date, context: int = 145, horizon: int = 36) -> CountForecaster:
         """Fits on targets up to `cutoff` only."""
-        pairs = cut_lineage(value_pairs(panel, cutoff, horizon), "pairs")
-        state = starting_values(pairs)
+        histories = cut_lineage(series_histories(panel.where("target >= 0"), cutoff), "histories")
+        last = cutoff.year * 12 + cutoff.month - 1
+        state = starting_values(histories, last, horizon)
         for _ in range(ROUNDS):
             if all(s["done"] for s in state.values()):
                 break
-            for h, sums in newton_sums(pairs, state).items():
+            for h, sums in newton_sums(histories, last, horizon, state).items():
                 try:
                     advance(state[h], sums)
                 except (ArithmeticError, ValueError):
@@ -228,7 +293,7 @@ class CountForecaster:
             F.exp(F.col("intercept") + F.col("slope") * F.ln("last")).alias("mean"),
             "dispersion",
         )
-        return means.mapInPandas(with_quantiles, columns)
+        return never_broadcast(means.mapInPandas(with_quantiles, columns))
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(self.cutoff, self.context, *p) for p in self.parameters]

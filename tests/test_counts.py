@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.jobs import models as jobs
-from panelcast.models.counts import CountForecaster, count_quantile, value_pairs
+from panelcast.models.counts import CountForecaster, count_pairs, count_quantile, share_below, value_pairs
+from panelcast.models.windows import series_histories
 from panelcast.plans.prepare import load_long_panel
 
 CUTOFF = dt.date(2017, 12, 1)
@@ -60,6 +61,18 @@ def test_parameters_maximise_the_likelihood(spark, level, spread):
         assert all(likelihood(*n) <= best + 1e-9 * abs(best) for n in near)
 
 
+def test_pairs_from_histories_are_the_value_pairs(spark):
+    """With nulls, zeros, values below 0 and a month that comes twice."""
+    panel = panel_of(spark, [[5, 0, None, 2.5, -1, 8], [3, 4], [None, 7, 9]])
+    panel = panel.union(panel.where("series_id = '00001'"))
+    expected = sorted((r.step, r.z, r.y) for r in value_pairs(panel, CUTOFF, 4).collect())
+    table = series_histories(panel.where("target >= 0"), CUTOFF).toArrow().combine_chunks()
+    found = [count_pairs(batch, CUTOFF.year * 12 + CUTOFF.month - 1, 4) for batch in table.to_batches()]
+    got = sorted((step, *pair) for pairs in found for step, z, y in pairs for pair in zip(z.tolist(), y.tolist()))
+    assert len(got) == len(expected) == 8
+    assert np.allclose(got, expected, rtol=1e-12)
+
+
 def test_quantiles_equal_summed_probabilities():
     cases = [(0.3, 0.0), (5, 0.7), (5, 3.0), (400, 0.01), (400, 0.0), (3000, 0.02), (0.01, 1.0)]
     for q in (0.1, 0.5, 0.9):
@@ -72,6 +85,15 @@ def test_quantiles_equal_summed_probabilities():
             assert k == want, (q, mean, dispersion)
 
 
+def test_quantiles_of_large_counts_reach_their_share():
+    """The number itself reaches q and the one before does not, also where few counts are likely or many are zero."""
+    mean, dispersion = np.array([2e5, 9e5, 3e4, 0.5]), np.array([5e-5, 1e-2, 3e-3, 20.0])
+    for q in (0.1, 0.5, 0.9):
+        got = count_quantile(q, mean, dispersion)
+        assert (share_below(got, mean, 1 / dispersion) >= q).all()
+        assert (share_below(got[:3] - 1, mean[:3], 1 / dispersion[:3]) < q).all()
+
+
 def test_steps_without_a_maximum_have_no_forecasts(spark):
     zeros = panel_of(spark, [[5] + [0] * 11])
     assert CountForecaster.fit(zeros, CUTOFF, horizon=3).parameters == []
